@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.functions.banding import salary_band
 from tidyflow.operators.records import clean_records, has_at_sign, meets_min_age, meets_min_salary
 from tidyflow.operators.rules import Rules, parse_rule_number
 from tidyflow.sources.formats import SAVE_MODES, Format
-from tidyflow.sources.readers import SourceSpec
+from tidyflow.sources.readers import SourceSpec, read_table
 from tidyflow.sources.writers import TargetSpec
-from tidyflow.plans.job import JobSpec
+from tidyflow.plans.job import JobSpec, run_job
 
 FORMAT_SETTINGS = ("source_format", "detail_format", "dept_summary_format", "band_summary_format")
 MODE_SETTINGS = ("detail_mode", "dept_summary_mode", "band_summary_mode")
@@ -157,3 +157,64 @@ def rule_sweep_counts(runs: DataFrame, employees: DataFrame) -> DataFrame:
         part = _sweep_pass(cleaned, [(run_id, rules) for run_id, rules in plan if rules in chunk])
         result = part if result is None else result.unionByName(part)
     return result
+
+
+def source_rows_by_format(runs: DataFrame, sources: Mapping[str, SourceSpec]) -> DataFrame:
+    """Each run's source format checked, and the rows read from that source.
+
+    ``sources`` maps csv, json and parquet to where the employee source
+    lives in each. A rejected name reads nothing and gets NULL. Each
+    accepted format is read once (at most three reads), and runs naming the
+    same format share its count through a join with the tiny count table.
+    """
+    spark = runs.sparkSession
+    checked = runs.select(
+        "run_id",
+        "source_format",
+        F.when(setting_checks()["source_format"], F.lower("source_format")).alias("resolved_format"),
+    )
+    wanted = sorted(r[0] for r in checked.select("resolved_format").distinct().collect() if r[0] is not None)
+    counts = [(fmt, read_table(spark, sources[fmt]).count()) for fmt in wanted]
+    table = spark.createDataFrame(counts, "resolved_format string, rows_read bigint")
+    return checked.join(F.broadcast(table), "resolved_format", "left").select(
+        "run_id", "source_format", "resolved_format", "rows_read"
+    )
+
+
+RUN_REPORT_SCHEMA = (
+    "run_id bigint, accepted boolean, first_failure string, status string, "
+    "rows_read bigint, rows_valid bigint, targets_written string, error string"
+)
+
+
+def run_all(
+    spark: SparkSession,
+    runs: DataFrame,
+    sources: Mapping[str, str | Sequence[str]],
+    output_root: str,
+) -> DataFrame:
+    """Execute every settings row as its own run, in ``run_id`` order.
+
+    Every row is checked first, before any data is read. Accepted rows run
+    the employee job with their own source format, rules, target formats,
+    modes and detail partitioning, into ``output_root/run-<run_id>``;
+    rejected rows are reported with the first failing setting. A run that
+    fails is reported and does not stop the others. Returns one report row
+    per settings row.
+    """
+    checked = runs.join(check_run_settings(runs), "run_id").orderBy("run_id").collect()
+    report = []
+    for row in checked:
+        run_id = int(row["run_id"])
+        if not row["accepted"]:
+            report.append((run_id, False, row["first_failure"], "rejected", None, None, None, None))
+            continue
+        try:
+            result = run_job(spark, job_of(row, sources, f"{output_root.rstrip('/')}/run-{run_id}"))
+        except Exception as err:  # a failed run is reported, and the next one runs
+            report.append((run_id, True, None, "failed", None, None, None, str(err)[:1000]))
+            continue
+        report.append(
+            (run_id, True, None, "succeeded", result.rows_read, result.rows_valid, ",".join(result.written), None)
+        )
+    return spark.createDataFrame(report, RUN_REPORT_SCHEMA)

@@ -20,6 +20,12 @@ from tidyflow.sources.formats import Format, resolve_format
 # Options of the CSV reader unless the caller overrides them.
 CSV_DEFAULTS = {"header": "true", "inferSchema": "true"}
 
+# The six person fields as an export delivers them, all text but the age:
+# the schema to supply when a reader must not infer types.
+RAW_EMPLOYEE_SCHEMA = (
+    "name string, age int, email string, salary string, department string, hire_date string"
+)
+
 # Name of the column that holds the text of a JSON line that does not parse.
 CORRUPT_RECORD = "corrupt_record"
 JSON_DEFAULTS = {"columnNameOfCorruptRecord": CORRUPT_RECORD}
