@@ -134,3 +134,10 @@ def test_age_band_bounds(spark, age, label):
 def test_band_needs_one_more_label_than_cuts():
     with pytest.raises(ValueError):
         band(F.lit(1), (1, 2), ("a", "b"))
+
+
+def test_strict_parse_raises_on_unreadable_text(spark):
+    ok = one_column(spark, ["$1,000", None], "s string").select(parse_currency(F.col("s"), strict=True)).collect()
+    assert [r[0] for r in ok] == [1000.0, None]
+    with pytest.raises(Exception, match="unreadable amount: n/a"):
+        one_column(spark, ["n/a"], "s string").select(parse_currency(F.col("s"), strict=True)).collect()

@@ -46,14 +46,21 @@ def strip_email_whitespace(email: Column) -> Column:
     return F.translate(email, ASCII_WHITESPACE, "")
 
 
-def parse_currency(salary: Column) -> Column:
+def parse_currency(salary: Column, strict: bool = False) -> Column:
     """Read amount text such as ``$65,000.25`` as a double.
 
     Every ``$`` and ``,`` is deleted first, without checking where commas
     stand, so ``-$1,500`` gives -1500 and ``65.000,00`` gives 65.0. Text that
     is not then a number (see ``AMOUNT_PATTERN``) becomes NULL instead of
-    failing the job. The input may be text or already numeric: a numeric
-    column is converted to its text first, so both arrive at the same value.
+    failing the job; with ``strict=True`` it fails the job instead, naming
+    the text. NULL stays NULL either way. The input may be text or already
+    numeric: a numeric column is converted to its text first, so both
+    arrive at the same value.
     """
     text = F.translate(salary.cast("string"), CURRENCY_NOISE, "")
-    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
+    readable = text.rlike(AMOUNT_PATTERN)
+    parsed = F.when(readable, text.try_cast("double"))
+    if not strict:
+        return parsed
+    failure = F.raise_error(F.concat(F.lit("unreadable amount: "), salary.cast("string")))
+    return F.when(text.isNull() | readable, parsed).otherwise(failure.cast("double"))

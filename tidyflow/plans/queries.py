@@ -114,6 +114,11 @@ def filter_email_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.filter_email(records.clean_records(employees(spark, tables_dir)))
 
 
+def filter_valid_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows that pass all three validity rules, without bands or stamp."""
+    return records.filter_valid_records(records.clean_records(employees(spark, tables_dir)))
+
+
 def transform_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _valid(spark, tables_dir)
 
