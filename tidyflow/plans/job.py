@@ -16,6 +16,7 @@ what was written. A rerun in overwrite mode replaces all three.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -38,6 +39,8 @@ from tidyflow.sources.readers import SourceSpec, read_table
 from tidyflow.sources.workspace import qualified
 from tidyflow.sources.writers import TargetSpec, write_table
 
+log = logging.getLogger(__name__)
+
 # Names of the three outputs, in the order they are written.
 TARGET_NAMES = ("detail", "department_summary", "band_summary")
 
@@ -174,6 +177,7 @@ def run_job(
             cube.unpersist()
         if reuse == REUSE_CACHE:
             valid.unpersist()
+    log.info("employee job: %d rows read, %d valid, wrote %s", rows_read, rows_valid, ", ".join(written) or "nothing")
     return JobReport(rows_read, rows_valid, instant, tuple(written))
 
 
@@ -235,6 +239,7 @@ def run_batches(
         )
         write_table(bands, spec.band_summary)
         report = JobReport(int(read_metric.get["n"]), int(valid_metric.get["n"]), instant, TARGET_NAMES)
+        log.info("batch backfill: %d rows read, %d valid", report.rows_read, report.rows_valid)
     finally:
         if cube is not None:
             cube.unpersist()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.sources.readers import SourceSpec, read_table
 from tidyflow.sources.writers import TargetSpec, write_table
 
+log = logging.getLogger(__name__)
+
 
 def convert(spark: SparkSession, source: SourceSpec, target: TargetSpec) -> int:
     """Copy ``source`` to ``target`` in one scan-and-write job; return rows read.
@@ -22,5 +26,8 @@ def convert(spark: SparkSession, source: SourceSpec, target: TargetSpec) -> int:
     metric = Observation("rows_read")
     rows = read_table(spark, source).observe(metric, F.count(F.lit(1)).alias("n"))
     if not write_table(rows, target):
+        log.info("convert: %s exists and mode is ignore; nothing written", target.path)
         return 0
-    return int(metric.get["n"])
+    count = int(metric.get["n"])
+    log.info("convert: %d rows from %s (%s) to %s (%s)", count, source.path, source.resolved_format(), target.path, target.resolved_format())
+    return count
