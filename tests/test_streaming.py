@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from tidyflow.operators import records, summaries
 from tidyflow.sources.readers import read_parquet
 from tidyflow.streaming import ingest
@@ -55,3 +57,24 @@ def test_band_summary_stays_current(spark, scratch):
     table, everything = run_twice(spark, scratch, ingest.maintain_band_summary)
     expected = summaries.band_summary(records.transform_records(everything))
     assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())
+
+
+def test_a_processing_time_trigger_also_catches_up(spark, scratch):
+    landing = f"{scratch}/landing"
+    rows = batch(20240101, 12, 0)
+    land(spark, landing, rows)
+    schema = spark.createDataFrame([], EXTRACT).schema
+    arrivals = ingest.read_arrivals(spark, landing, schema)
+    query = ingest.maintain_band_summary(arrivals, f"{scratch}/table", f"{scratch}/ckpt", trigger={"processingTime": "1 second"})
+    ingest.run_until_caught_up(query)
+    assert not query.isActive
+    expected = summaries.band_summary(records.transform_records(spark.createDataFrame(rows, EXTRACT)))
+    assert multiset(read_parquet(spark, f"{scratch}/table").collect()) == multiset(expected.collect())
+
+
+def test_detail_rows_carry_their_micro_batch_time(spark, scratch):
+    table, _ = run_twice(spark, scratch, ingest.ingest_detail)
+    stamps = {r.processed_at for r in read_parquet(spark, table).select("processed_at").distinct().collect()}
+    files = [p for p in os.listdir(f"{scratch}/landing") if p.endswith(".parquet")]
+    # One file per micro-batch here, so at most one stamp per landed file.
+    assert 1 < len(stamps) <= len(files)

@@ -48,13 +48,16 @@ def project_columns(df: DataFrame) -> DataFrame:
     return df.select(*PERSON_COLUMNS)
 
 
-def stamp_processed_at(df: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Add ``processed_at``: one literal instant shared by every row.
+def stamp_processed_at(df: DataFrame, processed_at: datetime | Column | None = None) -> DataFrame:
+    """Add ``processed_at``: one instant shared by every row of a run.
 
-    A literal (rather than ``current_timestamp()``) keeps the value equal in
-    every query and every output of a run.
+    By default the instant is taken once, now, and added as a literal (rather
+    than ``current_timestamp()``), which keeps the value equal in every query
+    and every output of a run. A ``Column`` is used as given; a stream passes
+    ``current_timestamp()``, which Spark fixes once per micro-batch.
     """
-    return df.withColumn("processed_at", F.lit(run_instant(processed_at)))
+    stamp = processed_at if isinstance(processed_at, Column) else F.lit(run_instant(processed_at))
+    return df.withColumn("processed_at", stamp)
 
 
 def clean_records(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -125,7 +128,7 @@ def filter_valid_records(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def transform_records(
     df: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    processed_at: datetime | None = None,
+    processed_at: datetime | Column | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Clean, stamp, band and validate raw employee rows.

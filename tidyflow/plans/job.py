@@ -45,9 +45,11 @@ log = logging.getLogger(__name__)
 TARGET_NAMES = ("detail", "department_summary", "band_summary")
 
 # How the detail rows are reused by the summary step: kept in executor
-# memory and disk, or read and cleaned again from the source.
+# memory and disk, or read and cleaned again from the source, or chosen by
+# source format (re-read a columnar source, cache a text source).
 REUSE_CACHE = "cache"
 REUSE_RESCAN = "rescan"
+REUSE_AUTO = "auto"
 
 
 @dataclass(frozen=True)
@@ -126,21 +128,28 @@ def run_job(
     spec: JobSpec,
     processed_at: datetime | None = None,
     after_write: Callable[[str, TargetSpec], None] | None = None,
-    reuse: str = REUSE_CACHE,
+    reuse: str = REUSE_AUTO,
 ) -> JobReport:
     """Run ``spec`` once and return its counts.
 
     ``processed_at`` fixes the stamp of every row (default: now). The
     optional ``after_write`` is called with each target's name once that
     target is written; an exception from it stops the run there, leaving
-    earlier targets as written. ``reuse`` picks how the summary step gets
-    the detail rows: ``"cache"`` keeps them on the executors after the
-    detail write, ``"rescan"`` re-reads the source (cheaper for very large
-    columnar sources, where a cache would spill).
+    earlier targets as written.
+
+    ``reuse`` picks how the summary step gets the detail rows again after
+    the detail write. ``"cache"`` keeps them on the executors (memory, then
+    local disk); ``"rescan"`` re-reads the source, of which the summaries
+    need only four columns. ``"auto"`` (default) re-reads a Parquet source,
+    where column pruning makes the second read cheap and nothing has to be
+    cached, and caches a CSV or JSON source, whose rows would otherwise be
+    parsed twice.
     """
-    if reuse not in (REUSE_CACHE, REUSE_RESCAN):
-        raise ValueError(f"reuse must be {REUSE_CACHE!r} or {REUSE_RESCAN!r}")
+    if reuse not in (REUSE_CACHE, REUSE_RESCAN, REUSE_AUTO):
+        raise ValueError(f"reuse must be one of {REUSE_CACHE!r}, {REUSE_RESCAN!r}, {REUSE_AUTO!r}")
     spec.validate(spark)
+    if reuse == REUSE_AUTO:
+        reuse = REUSE_RESCAN if spec.source.resolved_format() == Format.PARQUET.value else REUSE_CACHE
     instant = run_instant(processed_at)
     read_metric = Observation("rows_read")
     valid_metric = Observation("rows_valid")

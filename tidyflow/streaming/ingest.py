@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -61,10 +62,10 @@ def ingest_detail(
 ) -> StreamingQuery:
     """Clean, band and validate arriving rows; append valid ones as Parquet.
 
-    ``processed_at`` is the instant the streaming run started, so it is the
-    same for every row of one run and changes after a restart.
+    ``processed_at`` is the micro-batch's time: the same for every row of a
+    micro-batch, later for later ones.
     """
-    valid = transform_records(arrivals, rules)
+    valid = transform_records(arrivals, rules, processed_at=F.current_timestamp())
     writer = (
         valid.writeStream.format("parquet")
         .outputMode("append")
@@ -127,11 +128,16 @@ def maintain_band_summary(
     return _maintain(band_summary(transform_records(arrivals, rules)), table_path, checkpoint, trigger, query_name)
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
-    """Wait for a query to finish its available input; raise its failure."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Process all input available now, then stop the query.
+
+    Works for an ``availableNow`` query (which stops by itself) and for a
+    query with a processing-time trigger alike; a failure of the query is
+    raised here.
+    """
+    try:
         query.processAllAvailable()
+    finally:
         query.stop()
     error = query.exception()
     if error is not None:
