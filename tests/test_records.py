@@ -228,3 +228,15 @@ def test_preview_has_each_section(spark):
     )
     counts = {r.section: r["count"] for r in preview.groupBy("section").count().collect()}
     assert counts == {"raw": 5, "cleaned": 5, "department_summary": 4, "band_summary": 2}
+
+
+def test_late_arrivals_counts_rows_exported_before_their_batch_day(spark):
+    rows = [
+        (20240105, datetime(2024, 1, 5, 0, 0, 0)),      # on the day
+        (20240105, datetime(2024, 1, 4, 23, 59, 59)),   # one day late
+        (20240105, datetime(2023, 12, 1, 12, 0, 0)),    # 35 days late
+        (20240106, datetime(2024, 1, 6, 8, 0, 0)),
+    ]
+    df = spark.createDataFrame(rows, "batch_id bigint, extracted_at timestamp")
+    got = {r.batch_id: (r.rows, r.late_rows, r.max_days_late) for r in quality.late_arrivals(df).collect()}
+    assert got == {20240105: (3, 2, 35), 20240106: (1, 0, None)}

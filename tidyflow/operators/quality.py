@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyflow.functions.cleaning import parse_currency
@@ -53,3 +53,33 @@ def unparseable_salaries(df: DataFrame) -> DataFrame:
     return bad.groupBy(F.col("salary").alias("salary_text")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
+
+
+def _epoch_day_of_batch(batch_id: str) -> Column:
+    """Days since 1970-01-01 of a yyyyMMdd batch day."""
+    return F.unix_date(F.to_date(F.col(batch_id).cast("string"), "yyyyMMdd"))
+
+
+def _epoch_day_of_instant(ts: str) -> Column:
+    """Days since 1970-01-01 (UTC) of an instant, whatever the session time zone."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int")
+
+
+def late_arrivals(df: DataFrame, batch_id: str = "batch_id", extracted_at: str = "extracted_at") -> DataFrame:
+    """Per delivery batch: rows, rows exported before the batch day, and the
+    largest lag in days.
+
+    A row is late when the UTC day of ``extracted_at`` is before the batch
+    day; ``max_days_late`` is NULL for a batch without late rows. One scan
+    and one partial + final aggregate keyed by batch.
+    """
+    lag = _epoch_day_of_batch(batch_id) - _epoch_day_of_instant(extracted_at)
+    return (
+        df.select(F.col(batch_id).alias("batch_id"), lag.alias("lag"))
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lag") > 0).alias("late_rows"),
+            F.max(F.when(F.col("lag") > 0, F.col("lag"))).alias("max_days_late"),
+        )
+    )

@@ -192,6 +192,11 @@ def unparseable_salaries_query(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.unparseable_salaries(employees(spark, tables_dir))
 
 
+def late_arrivals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery batch, how many rows were exported before the batch day."""
+    return quality.late_arrivals(employees(spark, tables_dir))
+
+
 def csv_malformed_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_checks.csv_malformed_lines(catalog.table(spark, tables_dir, "employee_csv_lines"))
 
