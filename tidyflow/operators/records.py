@@ -27,6 +27,9 @@ PERSON_COLUMNS = ("name", "age", "email", "salary", "department", "hire_date")
 # The nine columns of the cleaned, banded and validated detail table.
 DETAIL_COLUMNS = PERSON_COLUMNS + ("processed_at", "salary_category", "age_group")
 
+# Name of the validity flag that ``flag_records`` adds.
+VALID_FLAG = "is_valid"
+
 # Validity flags of a rejected row, one per rule.
 FAILURE_FLAGS = ("fails_min_age", "fails_min_salary", "fails_email")
 
@@ -137,9 +140,27 @@ def transform_records(
     columns. Nothing runs until an action; an empty input gives an empty
     table with the same schema.
     """
+    return valid_detail(flag_records(df, rules, processed_at, carry), carry)
+
+
+def flag_records(
+    df: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    processed_at: datetime | Column | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Every input row cleaned, stamped and banded, with ``is_valid``.
+
+    ``transform_records`` is this table's valid rows; jobs that also need
+    the invalid rows (to count what was read, or to quarantine) start here.
+    """
     cleaned = stamp_processed_at(clean_records(df, carry), processed_at)
-    banded = band_records(cleaned, rules)
-    return filter_valid_records(banded, rules).select(*DETAIL_COLUMNS, *carry)
+    return band_records(cleaned, rules).withColumn(VALID_FLAG, is_valid(rules))
+
+
+def valid_detail(flagged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The detail table (plus ``carry`` columns) from ``flag_records`` output."""
+    return flagged.where(F.col(VALID_FLAG)).select(*DETAIL_COLUMNS, *carry)
 
 
 def rejected_records(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

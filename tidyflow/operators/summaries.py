@@ -12,6 +12,8 @@ summaries, whose size is the number of groups, never on the detail rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,29 +46,31 @@ def department_salary_bands(valid: DataFrame) -> DataFrame:
     return valid.groupBy("department", "salary_category").agg(F.count(F.lit(1)).alias("count"))
 
 
-def summary_cube(valid: DataFrame) -> DataFrame:
-    """Row count and salary total per (department, age_group, salary_category).
+def summary_cube(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Row count and salary total per (*keys, department, age_group, salary_category).
 
     Both published summaries roll up from this table, so a job that writes
-    both reads the detail rows once. Its size is bounded by the number of
-    departments times nine.
+    both reads the detail rows once. ``keys`` adds leading grouping columns,
+    such as a validity flag or a batch key. Its size is bounded by the
+    number of key values times departments times nine.
     """
-    return valid.groupBy("department", "age_group", "salary_category").agg(
+    return rows.groupBy(*keys, "department", "age_group", "salary_category").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("salary").alias("salary_total"),
     )
 
 
-def department_summary_from_cube(cube: DataFrame) -> DataFrame:
-    """``department_summary`` rolled up from ``summary_cube``.
+def department_summary_from_cube(cube: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``department_summary`` rolled up from ``summary_cube``, per ``keys``.
 
     The mean is total / count, which is what Spark's ``avg`` computes.
     """
-    rolled = cube.groupBy("department").agg(
+    rolled = cube.groupBy(*keys, "department").agg(
         F.sum("rows").alias("employee_count"),
         F.sum("salary_total").alias("total_salary"),
     )
     return rolled.select(
+        *keys,
         "department",
         "employee_count",
         (F.col("total_salary") / F.col("employee_count")).alias("avg_salary"),
@@ -74,9 +78,9 @@ def department_summary_from_cube(cube: DataFrame) -> DataFrame:
     )
 
 
-def band_summary_from_cube(cube: DataFrame) -> DataFrame:
-    """``band_summary`` rolled up from ``summary_cube``."""
-    return cube.groupBy("age_group", "salary_category").agg(F.sum("rows").alias("count"))
+def band_summary_from_cube(cube: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``band_summary`` rolled up from ``summary_cube``, per ``keys``."""
+    return cube.groupBy(*keys, "age_group", "salary_category").agg(F.sum("rows").alias("count"))
 
 
 def count_rows(df: DataFrame, name: str) -> DataFrame:

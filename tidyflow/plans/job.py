@@ -3,12 +3,15 @@
 A run:
 
 1. checks every format, save mode and path of the spec, before any I/O;
-2. reads the source once and builds the detail rows lazily;
-3. keeps the detail rows for reuse (cached, or re-read from the source);
-4. writes the detail target, collecting rows read and rows valid as
-   observed metrics of that same write (no separate counting pass);
-5. folds the detail rows once into a small per-(department, band) cube and
-   rolls both summaries up from it, sorted, into their own targets.
+2. reads the source and cleans, bands and flags every row, lazily;
+3. writes the valid rows to the detail target;
+4. folds all rows once into a small cube keyed by validity, department and
+   bands (the rows are cached for this, or re-read from the source);
+5. takes rows read and rows valid from the cube, and rolls both summaries
+   up from its valid part, sorted, into their own targets.
+
+The counts come from the data, not from accumulators, so they stay exact
+when lost executors make Spark re-run tasks.
 
 The writes are not atomic: if the run stops part-way, earlier targets keep
 what was written. A rerun in overwrite mode replaces all three.
@@ -22,10 +25,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.operators.records import run_instant, transform_records
+from tidyflow.operators.records import VALID_FLAG, flag_records, run_instant, valid_detail
 from tidyflow.operators.rules import DEFAULT_RULES, Rules
 from tidyflow.operators.summaries import (
     band_order,
@@ -123,6 +126,23 @@ def default_job(
     )
 
 
+def _counts(cube: DataFrame) -> tuple[int, int]:
+    """Rows read and rows valid, summed from a cube keyed by validity."""
+    totals = cube.agg(
+        F.sum("rows").alias("read"),
+        F.sum(F.when(F.col(VALID_FLAG), F.col("rows"))).alias("valid"),
+    ).first()
+    return int(totals["read"] or 0), int(totals["valid"] or 0)
+
+
+def _resolve_reuse(spec: JobSpec, reuse: str) -> str:
+    if reuse not in (REUSE_CACHE, REUSE_RESCAN, REUSE_AUTO):
+        raise ValueError(f"reuse must be one of {REUSE_CACHE!r}, {REUSE_RESCAN!r}, {REUSE_AUTO!r}")
+    if reuse == REUSE_AUTO:
+        return REUSE_RESCAN if spec.source.resolved_format() == Format.PARQUET.value else REUSE_CACHE
+    return reuse
+
+
 def run_job(
     spark: SparkSession,
     spec: JobSpec,
@@ -137,27 +157,20 @@ def run_job(
     target is written; an exception from it stops the run there, leaving
     earlier targets as written.
 
-    ``reuse`` picks how the summary step gets the detail rows again after
-    the detail write. ``"cache"`` keeps them on the executors (memory, then
-    local disk); ``"rescan"`` re-reads the source, of which the summaries
-    need only four columns. ``"auto"`` (default) re-reads a Parquet source,
-    where column pruning makes the second read cheap and nothing has to be
+    ``reuse`` picks how the cube step gets the rows again after the detail
+    write. ``"cache"`` keeps them on the executors (memory, then local
+    disk); ``"rescan"`` re-reads the source, of which the cube needs only
+    four columns. ``"auto"`` (default) re-reads a Parquet source, where
+    column pruning makes the second read cheap and nothing has to be
     cached, and caches a CSV or JSON source, whose rows would otherwise be
     parsed twice.
     """
-    if reuse not in (REUSE_CACHE, REUSE_RESCAN, REUSE_AUTO):
-        raise ValueError(f"reuse must be one of {REUSE_CACHE!r}, {REUSE_RESCAN!r}, {REUSE_AUTO!r}")
     spec.validate(spark)
-    if reuse == REUSE_AUTO:
-        reuse = REUSE_RESCAN if spec.source.resolved_format() == Format.PARQUET.value else REUSE_CACHE
+    reuse = _resolve_reuse(spec, reuse)
     instant = run_instant(processed_at)
-    read_metric = Observation("rows_read")
-    valid_metric = Observation("rows_valid")
-
-    raw = read_table(spark, spec.source).observe(read_metric, F.count(F.lit(1)).alias("n"))
-    valid = transform_records(raw, spec.rules, instant).observe(valid_metric, F.count(F.lit(1)).alias("n"))
+    flagged = flag_records(read_table(spark, spec.source), spec.rules, instant)
     if reuse == REUSE_CACHE:
-        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     cube = None
     written: list[str] = []
 
@@ -168,24 +181,19 @@ def run_job(
             after_write(name, spec.targets()[name])
 
     try:
-        wrote_detail = write_table(valid, spec.detail)
-        done("detail", wrote_detail)
-        cube = summary_cube(valid).persist(StorageLevel.MEMORY_AND_DISK)
-        if not wrote_detail:
-            # Ignore mode left the detail target alone, so no job has run
-            # the detail rows yet; run them once to collect the metrics.
-            cube.count()
-        depts = department_summary_from_cube(cube).orderBy(*department_order())
+        done("detail", write_table(valid_detail(flagged), spec.detail))
+        cube = summary_cube(flagged, (VALID_FLAG,)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows_read, rows_valid = _counts(cube)
+        valid_cube = cube.where(F.col(VALID_FLAG))
+        depts = department_summary_from_cube(valid_cube).orderBy(*department_order())
         done("department_summary", write_table(depts, spec.department_summary))
-        bands = band_summary_from_cube(cube).orderBy(*band_order())
+        bands = band_summary_from_cube(valid_cube).orderBy(*band_order())
         done("band_summary", write_table(bands, spec.band_summary))
-        rows_read = int(read_metric.get["n"])
-        rows_valid = int(valid_metric.get["n"])
     finally:
         if cube is not None:
             cube.unpersist()
         if reuse == REUSE_CACHE:
-            valid.unpersist()
+            flagged.unpersist()
     log.info("employee job: %d rows read, %d valid, wrote %s", rows_read, rows_valid, ", ".join(written) or "nothing")
     return JobReport(rows_read, rows_valid, instant, tuple(written))
 
@@ -195,6 +203,7 @@ def run_batches(
     spec: JobSpec,
     batch_column: str = "batch_id",
     processed_at: datetime | None = None,
+    reuse: str = REUSE_AUTO,
 ) -> JobReport:
     """Append every delivery batch of the source to the three targets at once.
 
@@ -203,54 +212,36 @@ def run_batches(
     valid rows, and each summary target gains that batch's summary rows
     (so a department has one summary row per batch in which it has valid
     rows). Instead of one scan and four jobs per batch, the batch key is
-    carried through the transform and added to the summary grouping, so the
-    whole backfill is one scan of the source. Each target is appended once;
-    the batch key is dropped before writing. All targets must be in append
-    mode.
+    carried through the transform and added to the cube's keys, so the
+    whole backfill is one pass over the source for the detail and one for
+    the cube. Each target is appended once; the batch key is dropped before
+    writing. All targets must be in append mode.
     """
     spec.validate(spark)
     for name, target in spec.targets().items():
         if target.resolved_mode() != "append":
             raise SettingError(f"target {name}: a batch backfill appends, mode is {target.mode!r}")
+    reuse = _resolve_reuse(spec, reuse)
     instant = run_instant(processed_at)
-    read_metric = Observation("rows_read")
-    valid_metric = Observation("rows_valid")
-    raw = read_table(spark, spec.source).observe(read_metric, F.count(F.lit(1)).alias("n"))
-    valid = transform_records(raw, spec.rules, instant, carry=(batch_column,))
-    valid = valid.observe(valid_metric, F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = flag_records(read_table(spark, spec.source), spec.rules, instant, carry=(batch_column,))
+    if reuse == REUSE_CACHE:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     cube = None
     try:
-        write_table(valid.drop(batch_column), spec.detail)
-        cube = (
-            valid.groupBy(batch_column, "department", "age_group", "salary_category")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("salary").alias("salary_total"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        depts = (
-            cube.groupBy(batch_column, "department")
-            .agg(F.sum("rows").alias("employee_count"), F.sum("salary_total").alias("total_salary"))
-            .select(
-                batch_column,
-                "department",
-                "employee_count",
-                (F.col("total_salary") / F.col("employee_count")).alias("avg_salary"),
-                "total_salary",
-            )
-            .orderBy(F.asc(batch_column), *department_order())
-            .drop(batch_column)
-        )
+        write_table(valid_detail(flagged), spec.detail)
+        cube = summary_cube(flagged, (batch_column, VALID_FLAG)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows_read, rows_valid = _counts(cube)
+        valid_cube = cube.where(F.col(VALID_FLAG))
+        depts = department_summary_from_cube(valid_cube, (batch_column,))
+        depts = depts.orderBy(F.asc(batch_column), *department_order()).drop(batch_column)
         write_table(depts, spec.department_summary)
-        bands = (
-            cube.groupBy(batch_column, "age_group", "salary_category")
-            .agg(F.sum("rows").alias("count"))
-            .orderBy(F.asc(batch_column), *band_order())
-            .drop(batch_column)
-        )
+        bands = band_summary_from_cube(valid_cube, (batch_column,))
+        bands = bands.orderBy(F.asc(batch_column), *band_order()).drop(batch_column)
         write_table(bands, spec.band_summary)
-        report = JobReport(int(read_metric.get["n"]), int(valid_metric.get["n"]), instant, TARGET_NAMES)
-        log.info("batch backfill: %d rows read, %d valid", report.rows_read, report.rows_valid)
     finally:
         if cube is not None:
             cube.unpersist()
-        valid.unpersist()
-    return report
+        if reuse == REUSE_CACHE:
+            flagged.unpersist()
+    log.info("batch backfill: %d rows read, %d valid", rows_read, rows_valid)
+    return JobReport(rows_read, rows_valid, instant, TARGET_NAMES)

@@ -17,15 +17,15 @@ def convert(spark: SparkSession, source: SourceSpec, target: TargetSpec) -> int:
     """Copy ``source`` to ``target`` in one scan-and-write job; return rows read.
 
     Both formats are checked before anything is read. The row count is an
-    observed metric of the write itself, so it costs no extra pass. Returns
-    0 when ignore mode left an existing target alone.
+    observed metric of the writing stage itself, so it costs no extra pass.
+    Returns 0 when ignore mode left an existing target alone.
     """
     source.resolved_format()
     target.resolved_format()
     target.resolved_mode()
     metric = Observation("rows_read")
-    rows = read_table(spark, source).observe(metric, F.count(F.lit(1)).alias("n"))
-    if not write_table(rows, target):
+    rows = read_table(spark, source)
+    if not write_table(rows, target, observe=(metric, F.count(F.lit(1)).alias("n"))):
         log.info("convert: %s exists and mode is ignore; nothing written", target.path)
         return 0
     count = int(metric.get["n"])

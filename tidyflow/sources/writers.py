@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from tidyflow.sources.formats import Format, resolve_format, resolve_mode
 from tidyflow.sources.workspace import path_exists
@@ -47,13 +47,22 @@ def resolve_partition_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     return resolved
 
 
-def write_table(df: DataFrame, spec: TargetSpec) -> bool:
+def write_table(
+    df: DataFrame,
+    spec: TargetSpec,
+    observe: tuple[Observation, Column] | None = None,
+) -> bool:
     """Write ``df`` to ``spec``; return False when ignore mode left it alone.
 
     A partitioned write first rebalances the rows on the partition columns:
     each value's rows then come from few tasks, so the target holds few
     files per folder, and adaptive execution splits a value that holds a
     large share of the rows over several tasks instead of one.
+
+    ``observe`` (an ``Observation`` and its metric) is attached after any
+    rebalance, in the stage that writes. Spark applies that stage's metric
+    updates once per task even when lost executors make it re-run earlier
+    stages, so the metric counts each written row exactly once.
     """
     fmt = spec.resolved_format()
     mode = spec.resolved_mode()
@@ -63,6 +72,8 @@ def write_table(df: DataFrame, spec: TargetSpec) -> bool:
     options = {**(CSV_WRITE_DEFAULTS if fmt == "csv" else {}), **spec.options}
     if partition_cols:
         df = df.hint("rebalance", *partition_cols)
+    if observe is not None:
+        df = df.observe(*observe)
     writer = df.write.format(fmt).mode(mode).options(**{k: str(v) for k, v in options.items()})
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
