@@ -149,3 +149,16 @@ def test_batches_need_append_mode(spark, scratch, source):
 def test_source_spec_format_is_checked(spark):
     with pytest.raises(SettingError):
         SourceSpec("x", "orc").resolved_format()
+
+
+def test_quarantine_target_takes_every_rejected_row(spark, scratch, source):
+    spec = default_job(source, f"{scratch}/out", "parquet")
+    with_quarantine = JobSpec(
+        spec.source, spec.detail, spec.department_summary, spec.band_summary,
+        rejected=TargetSpec(f"{scratch}/out/rejected"),
+    )
+    report = run_job(spark, with_quarantine)
+    assert report.written == ("detail", "rejected", "department_summary", "band_summary")
+    rejected = read_parquet(spark, f"{scratch}/out/rejected")
+    assert rejected.count() == report.rows_read - report.rows_valid
+    assert multiset(rejected.collect()) == multiset(records.rejected_records(spark.read.parquet(source)).collect())

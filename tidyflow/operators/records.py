@@ -163,6 +163,18 @@ def valid_detail(flagged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return flagged.where(F.col(VALID_FLAG)).select(*DETAIL_COLUMNS, *carry)
 
 
+def rejected_detail(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The invalid rows of ``flag_records`` output, with one flag per failed rule."""
+    failures = {
+        "fails_min_age": ~meets_min_age(rules),
+        "fails_min_salary": ~meets_min_salary(rules),
+        "fails_email": ~has_at_sign(),
+    }
+    return flagged.where(~F.col(VALID_FLAG)).select(
+        *PERSON_COLUMNS, "salary_category", "age_group", *[flag.alias(name) for name, flag in failures.items()]
+    )
+
+
 def rejected_records(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned and banded rows that validation drops, with a flag per rule.
 
@@ -170,14 +182,4 @@ def rejected_records(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     row lands in exactly one of the two, and each row here fails at least
     one rule.
     """
-    banded = band_records(clean_records(df), rules)
-    flagged = banded.withColumns(
-        {
-            "fails_min_age": ~meets_min_age(rules),
-            "fails_min_salary": ~meets_min_salary(rules),
-            "fails_email": ~has_at_sign(),
-        }
-    )
-    return flagged.where(~is_valid(rules)).select(
-        *PERSON_COLUMNS, "salary_category", "age_group", *FAILURE_FLAGS
-    )
+    return rejected_detail(flag_records(df, rules), rules)

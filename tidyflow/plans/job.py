@@ -4,7 +4,8 @@ A run:
 
 1. checks every format, save mode and path of the spec, before any I/O;
 2. reads the source and cleans, bands and flags every row, lazily;
-3. writes the valid rows to the detail target;
+3. writes the valid rows to the detail target (and, when asked, the
+   invalid ones to a quarantine target);
 4. folds all rows once into a small cube keyed by validity, department and
    bands (the rows are cached for this, or re-read from the source);
 5. takes rows read and rows valid from the cube, and rolls both summaries
@@ -28,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.operators.records import VALID_FLAG, flag_records, run_instant, valid_detail
+from tidyflow.operators.records import VALID_FLAG, flag_records, rejected_detail, run_instant, valid_detail
 from tidyflow.operators.rules import DEFAULT_RULES, Rules
 from tidyflow.operators.summaries import (
     band_order,
@@ -57,16 +58,24 @@ REUSE_AUTO = "auto"
 
 @dataclass(frozen=True)
 class JobSpec:
-    """One run's source, rules and three targets."""
+    """One run's source, rules and three targets.
+
+    ``rejected`` optionally names a fourth target, a quarantine for the rows
+    validation drops, each with one flag per failed rule.
+    """
 
     source: SourceSpec
     detail: TargetSpec
     department_summary: TargetSpec
     band_summary: TargetSpec
     rules: Rules = DEFAULT_RULES
+    rejected: TargetSpec | None = None
 
     def targets(self) -> dict[str, TargetSpec]:
-        return dict(zip(TARGET_NAMES, (self.detail, self.department_summary, self.band_summary)))
+        named = dict(zip(TARGET_NAMES, (self.detail, self.department_summary, self.band_summary)))
+        if self.rejected is not None:
+            named["rejected"] = self.rejected
+        return named
 
     def validate(self, spark: SparkSession | None = None) -> "JobSpec":
         """Refuse the spec before any data moves.
@@ -182,6 +191,8 @@ def run_job(
 
     try:
         done("detail", write_table(valid_detail(flagged), spec.detail))
+        if spec.rejected is not None:
+            done("rejected", write_table(rejected_detail(flagged, spec.rules), spec.rejected))
         cube = summary_cube(flagged, (VALID_FLAG,)).persist(StorageLevel.MEMORY_AND_DISK)
         rows_read, rows_valid = _counts(cube)
         valid_cube = cube.where(F.col(VALID_FLAG))
