@@ -45,6 +45,8 @@ def normalise(value):
         return ("~",)
     if isinstance(value, float) and math.isnan(value):
         return ("nan",)
+    if isinstance(value, dict):
+        return ("row", tuple(normalise(v) for v in value.values()))
     if hasattr(value, "asDict"):
         return ("row", tuple(normalise(v) for v in value))
     return (type(value).__name__, value)
