@@ -200,3 +200,14 @@ def test_convert_copies_rows_and_counts_them(spark, scratch):
     n = convert(spark, source, TargetSpec(f"{scratch}/pq", "parquet"))
     assert n == 7
     assert multiset(read_parquet(spark, f"{scratch}/pq").collect()) == multiset(read_table(spark, source).collect())
+
+
+def test_count_rows_equals_the_typed_read(spark, scratch):
+    from tidyflow.sources.readers import count_rows
+
+    write_lines(f"{scratch}/csv", "a.csv", CSV_LINES + [BAD_AGE_LINE])
+    # Made-up feed lines, one cut short.
+    write_lines(f"{scratch}/json", "a.json", ['{"name": "a", "age": 1}', "", '{"name": "b", "age": "x"}', '{"name": "c'])
+    for spec in [SourceSpec(f"{scratch}/csv", "csv"), SourceSpec(f"{scratch}/json", "json"),
+                 SourceSpec(f"{scratch}/csv", "csv", {"mode": "DROPMALFORMED"}, RAW_EMPLOYEE_SCHEMA)]:
+        assert count_rows(spark, spec) == read_table(spark, spec).count()

@@ -17,7 +17,7 @@ from tidyflow.functions.banding import salary_band
 from tidyflow.operators.records import clean_records, has_at_sign, meets_min_age, meets_min_salary
 from tidyflow.operators.rules import Rules, parse_rule_number
 from tidyflow.sources.formats import SAVE_MODES, Format
-from tidyflow.sources.readers import SourceSpec, read_table
+from tidyflow.sources.readers import SourceSpec, count_rows
 from tidyflow.sources.writers import TargetSpec
 from tidyflow.plans.job import JobSpec, run_job
 
@@ -166,6 +166,7 @@ def source_rows_by_format(runs: DataFrame, sources: Mapping[str, SourceSpec]) ->
     lives in each. A rejected name reads nothing and gets NULL. Each
     accepted format is read once (at most three reads), and runs naming the
     same format share its count through a join with the tiny count table.
+    Counting needs no schema inference, so each read is a single pass.
     """
     spark = runs.sparkSession
     checked = runs.select(
@@ -174,7 +175,7 @@ def source_rows_by_format(runs: DataFrame, sources: Mapping[str, SourceSpec]) ->
         F.when(setting_checks()["source_format"], F.lower("source_format")).alias("resolved_format"),
     )
     wanted = sorted(r[0] for r in checked.select("resolved_format").distinct().collect() if r[0] is not None)
-    counts = [(fmt, read_table(spark, sources[fmt]).count()) for fmt in wanted]
+    counts = [(fmt, count_rows(spark, sources[fmt])) for fmt in wanted]
     table = spark.createDataFrame(counts, "resolved_format string, rows_read bigint")
     return checked.join(F.broadcast(table), "resolved_format", "left").select(
         "run_id", "source_format", "resolved_format", "rows_read"

@@ -111,3 +111,21 @@ def order_columns(df: DataFrame, leading: Sequence[str], trailing: Sequence[str]
     cols = [F.col(c) for c in leading if c in present] + [F.col(c) for c in middle]
     cols += [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in trailing]
     return df.select(*cols)
+
+
+def count_rows(spark: SparkSession, spec: SourceSpec) -> int:
+    """The number of rows ``read_table(spark, spec)`` yields, in one pass.
+
+    A permissive CSV or JSON reader yields one row per non-blank record
+    whatever the column types, so when no schema is given the count skips
+    the inference pass: CSV is read untyped and JSON with a one-field
+    schema. Readers that drop malformed records keep their full schema,
+    since types then decide which rows survive.
+    """
+    fmt = spec.resolved_format()
+    mode = str(spec.options.get("mode", "PERMISSIVE")).upper()
+    if spec.schema is not None or fmt == "parquet" or mode != "PERMISSIVE":
+        return read_table(spark, spec).count()
+    if fmt == "csv":
+        return read_csv(spark, spec.path, {**spec.options, "inferSchema": "false"}).count()
+    return read_json(spark, spec.path, spec.options, schema="record_probe string").count()
