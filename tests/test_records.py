@@ -240,3 +240,13 @@ def test_late_arrivals_counts_rows_exported_before_their_batch_day(spark):
     df = spark.createDataFrame(rows, "batch_id bigint, extracted_at timestamp")
     got = {r.batch_id: (r.rows, r.late_rows, r.max_days_late) for r in quality.late_arrivals(df).collect()}
     assert got == {20240105: (3, 2, 35), 20240106: (1, 0, None)}
+
+
+def test_resent_records_span_batches_and_match_nulls(spark):
+    base = ("Ada", 40, "a@x", "$1", None, "2020-01-01")
+    other = ("Bo", None, None, None, None, None)
+    rows = [base + (20240101,), base + (20240101,), base + (20240301,), other + (20240101,), other + (20250101,),
+            ("Cy", 30, "c@x", "$2", "D", None, 20240101), ("Cy", 30, "c@x", "$2", "D", None, 20240101)]
+    df = spark.createDataFrame(rows, RAW + ", batch_id bigint")
+    got = {r.name: (r.batches, r.first_batch, r.last_batch, r.rows) for r in quality.resent_records(df).collect()}
+    assert got == {"Ada": (2, 20240101, 20240301, 3), "Bo": (2, 20240101, 20250101, 2)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyflow.functions.cleaning import parse_currency
 from tidyflow.operators.records import (
+    PERSON_COLUMNS,
     clean_records,
     has_at_sign,
     meets_min_age,
@@ -83,3 +84,27 @@ def late_arrivals(df: DataFrame, batch_id: str = "batch_id", extracted_at: str =
             F.max(F.when(F.col("lag") > 0, F.col("lag"))).alias("max_days_late"),
         )
     )
+
+
+def resent_records(df: DataFrame, batch_id: str = "batch_id") -> DataFrame:
+    """Records whose six person fields arrive in more than one delivery batch.
+
+    Fields are compared exactly, NULL equal to NULL. One row per such
+    record: the fields, ``batches`` (distinct batches holding it),
+    ``first_batch``, ``last_batch`` and ``rows`` (all its copies).
+
+    Both steps are partial + final aggregates. The first folds copies per
+    (record, batch) inside each task before the shuffle, so a record that
+    makes up a large share of the rows reaches the second step as at most
+    one row per batch.
+    """
+    per_batch = df.groupBy(*PERSON_COLUMNS, F.col(batch_id).alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    per_record = per_batch.groupBy(*PERSON_COLUMNS).agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.sum("copies").alias("rows"),
+    )
+    return per_record.where(F.col("batches") > 1)

@@ -197,6 +197,11 @@ def late_arrivals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrivals(employees(spark, tables_dir))
 
 
+def resent_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered again in later batches, with their batch span."""
+    return quality.resent_records(employees(spark, tables_dir))
+
+
 def csv_malformed_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_checks.csv_malformed_lines(catalog.table(spark, tables_dir, "employee_csv_lines"))
 
