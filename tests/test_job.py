@@ -162,3 +162,13 @@ def test_quarantine_target_takes_every_rejected_row(spark, scratch, source):
     rejected = read_parquet(spark, f"{scratch}/out/rejected")
     assert rejected.count() == report.rows_read - report.rows_valid
     assert multiset(rejected.collect()) == multiset(records.rejected_records(spark.read.parquet(source)).collect())
+
+
+def test_unknown_partition_column_fails_before_any_write(spark, scratch, source):
+    spec = default_job(source, f"{scratch}/out", "parquet", detail_partitions=("office",))
+    with pytest.raises(SettingError):
+        run_job(spark, spec)
+    assert not os.path.exists(f"{scratch}/out")
+    ok = default_job(source, f"{scratch}/ok", "parquet", detail_partitions=("Age_Group",))
+    run_job(spark, ok)
+    assert any(p.startswith("age_group=") for p in os.listdir(ok.detail.path))

@@ -112,3 +112,12 @@ def test_run_all_runs_accepted_rows_and_reports_the_rest(spark, scratch):
 def test_job_of_needs_numbers():
     with pytest.raises(ValueError):
         settings.rules_of(dict(zip(settings.RULE_SETTINGS, ["adult", "0", "1", "2"])))
+
+
+def test_run_all_reports_a_failed_run_and_goes_on(spark, scratch):
+    path = f"{scratch}/employees"
+    spark.read.parquet(f"{tables('sf0.001')}/employees.parquet").write.parquet(path)
+    runs = spark.createDataFrame([run(1, source="parquet", parts=["office"]), run(2, source="parquet")], RUNS)
+    report = {r.run_id: r for r in settings.run_all(spark, runs, {"parquet": path}, f"{scratch}/runs").collect()}
+    assert report[1].status == "failed" and "office" in report[1].error
+    assert report[2].status == "succeeded"

@@ -29,7 +29,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.operators.records import VALID_FLAG, flag_records, rejected_detail, run_instant, valid_detail
+from tidyflow.operators.records import (
+    DETAIL_COLUMNS,
+    FAILURE_FLAGS,
+    PERSON_COLUMNS,
+    VALID_FLAG,
+    flag_records,
+    rejected_detail,
+    run_instant,
+    valid_detail,
+)
 from tidyflow.operators.rules import DEFAULT_RULES, Rules
 from tidyflow.operators.summaries import (
     band_order,
@@ -48,6 +57,14 @@ log = logging.getLogger(__name__)
 # Names of the three outputs, in the order they are written.
 TARGET_NAMES = ("detail", "department_summary", "band_summary")
 
+# Columns of each output, which partition names must come from.
+TARGET_COLUMNS = {
+    "detail": DETAIL_COLUMNS,
+    "department_summary": ("department", "employee_count", "avg_salary", "total_salary"),
+    "band_summary": ("age_group", "salary_category", "count"),
+    "rejected": PERSON_COLUMNS + ("salary_category", "age_group") + FAILURE_FLAGS,
+}
+
 # How the detail rows are reused by the summary step: kept in executor
 # memory and disk, or read and cleaned again from the source, or chosen by
 # source format (re-read a columnar source, cache a text source).
@@ -80,7 +97,8 @@ class JobSpec:
     def validate(self, spark: SparkSession | None = None) -> "JobSpec":
         """Refuse the spec before any data moves.
 
-        Every format and save mode must be known. With a session, paths are
+        Every format and save mode must be known, and every partition column
+        must be a column of its target. With a session, paths are
         also qualified and compared: no target may equal or contain another
         target or the source, since overwriting a folder that is still being
         read deletes the input.
@@ -92,6 +110,10 @@ class JobSpec:
                 target.resolved_mode()
             except SettingError as err:
                 raise SettingError(f"target {name}: {err}") from None
+            known = {c.lower() for c in TARGET_COLUMNS[name]}
+            for column in target.partition_by or ():
+                if not isinstance(column, str) or column.lower() not in known:
+                    raise SettingError(f"target {name}: cannot partition by {column!r}")
         if spark is not None:
             sources = [self.source.path] if isinstance(self.source.path, str) else list(self.source.path)
             named = [(f"source {p}", qualified(spark, p)) for p in sources]
