@@ -78,3 +78,9 @@ def test_detail_rows_carry_their_micro_batch_time(spark, scratch):
     files = [p for p in os.listdir(f"{scratch}/landing") if p.endswith(".parquet")]
     # One file per micro-batch here, so at most one stamp per landed file.
     assert 1 < len(stamps) <= len(files)
+
+
+def test_quarantine_stream_survives_a_restart(spark, scratch):
+    table, everything = run_twice(spark, scratch, ingest.quarantine_rejected)
+    expected = records.rejected_records(everything)
+    assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())

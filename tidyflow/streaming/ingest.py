@@ -5,8 +5,9 @@ remembers in its checkpoint which files it has processed. Every output is
 written so that a restart from the same checkpoint neither loses nor repeats
 a row:
 
-* the detail table uses the file sink, which records each micro-batch's
-  files in its own log and skips a batch it has already committed;
+* the detail table and the quarantine of rejected rows use the file sink,
+  which records each micro-batch's files in its own log and skips a batch
+  it has already committed;
 * the summaries are streaming aggregations whose running state lives in the
   checkpoint's state store; each micro-batch replaces the summary table with
   the complete current result, which makes a replayed batch harmless.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidyflow.operators.records import transform_records
+from tidyflow.operators.records import flag_records, rejected_detail, transform_records
 from tidyflow.operators.rules import DEFAULT_RULES, Rules
 from tidyflow.operators.summaries import band_summary, department_summary
 
@@ -77,6 +78,29 @@ def ingest_detail(
     return writer.start(detail_path)
 
 
+def quarantine_rejected(
+    arrivals: DataFrame,
+    rejected_path: str,
+    checkpoint: str,
+    rules: Rules = DEFAULT_RULES,
+    trigger: Mapping[str, object] = AVAILABLE_NOW,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Append the arriving rows that validation drops, with one flag per
+    failed rule, to a Parquet quarantine table (exactly once, like the
+    detail ingest)."""
+    rejected = rejected_detail(flag_records(arrivals, rules), rules)
+    writer = (
+        rejected.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start(rejected_path)
+
+
 def replace_table(path: str, file_format: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A micro-batch writer that replaces the table at ``path`` each batch."""
 
