@@ -172,3 +172,9 @@ def test_unknown_partition_column_fails_before_any_write(spark, scratch, source)
     ok = default_job(source, f"{scratch}/ok", "parquet", detail_partitions=("Age_Group",))
     run_job(spark, ok)
     assert any(p.startswith("age_group=") for p in os.listdir(ok.detail.path))
+
+
+def test_a_target_inside_a_glob_source_is_refused(spark, scratch, source):
+    spec = default_job(f"{source}/*.parquet", f"{source}/out", "parquet")
+    with pytest.raises(SettingError):
+        run_job(spark, spec)

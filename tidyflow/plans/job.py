@@ -116,7 +116,7 @@ class JobSpec:
                     raise SettingError(f"target {name}: cannot partition by {column!r}")
         if spark is not None:
             sources = [self.source.path] if isinstance(self.source.path, str) else list(self.source.path)
-            named = [(f"source {p}", qualified(spark, p)) for p in sources]
+            named = [(f"source {p}", qualified(spark, _glob_root(p))) for p in sources]
             named += [(f"target {n}", qualified(spark, t.path)) for n, t in self.targets().items()]
             for i, (name_a, a) in enumerate(named):
                 for name_b, b in named[i + 1 :]:
@@ -127,6 +127,15 @@ class JobSpec:
         return self
 
 
+def _glob_root(path: str) -> str:
+    """The folder a glob path reads under: the part before its first glob component."""
+    parts = path.split("/")
+    for i, part in enumerate(parts):
+        if any(ch in part for ch in "*?[{"):
+            return "/".join(parts[:i]) or "/"
+    return path
+
+
 @dataclass(frozen=True)
 class JobReport:
     """What a run did."""
