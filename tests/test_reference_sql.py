@@ -14,7 +14,14 @@ from conftest import multiset, tables
 TABLE_NAMES = ("employees", "etl_runs", "employee_csv_lines", "employee_json_lines")
 
 # Reference queries named for what they compute rather than for their job.
-JOB_OF = {"department_summary_per_batch": "employee_etl_append_batches"}
+JOB_OF = {
+    "department_summary_per_batch": "employee_etl_append_batches",
+    "transform_records_unstamped": "transform_records",
+    "transform_custom_rules_unstamped": "transform_custom_rules",
+}
+
+# Columns a job returns that no reference query can state: the run's clock.
+UNSTATED = ("processed_at",)
 
 
 def job(name: str):
@@ -43,6 +50,8 @@ def scale(request):
 def test_job_matches_reference_sql(spark, scale, name):
     folder, con = scale
     result = job(name)(spark, folder)
+    if name.endswith("_unstamped"):
+        result = result.drop(*UNSTATED)
     expected = [tuple(plain(v) for v in row) for row in con.execute(sql.load(name)).fetchall()]
     columns = [d[0] for d in con.description]
     assert result.columns == columns
