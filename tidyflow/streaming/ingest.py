@@ -53,6 +53,25 @@ def read_arrivals(
     return reader.load(path)
 
 
+def _append_files(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Mapping[str, object],
+    query_name: str | None,
+) -> StreamingQuery:
+    """Start appending ``rows`` to Parquet files at ``path`` through the file sink."""
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start(path)
+
+
 def ingest_detail(
     arrivals: DataFrame,
     detail_path: str,
@@ -67,15 +86,7 @@ def ingest_detail(
     micro-batch, later for later ones.
     """
     valid = transform_records(arrivals, rules, processed_at=F.current_timestamp())
-    writer = (
-        valid.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start(detail_path)
+    return _append_files(valid, detail_path, checkpoint, trigger, query_name)
 
 
 def quarantine_rejected(
@@ -90,15 +101,7 @@ def quarantine_rejected(
     failed rule, to a Parquet quarantine table (exactly once, like the
     detail ingest)."""
     rejected = rejected_detail(flag_records(arrivals, rules), rules)
-    writer = (
-        rejected.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start(rejected_path)
+    return _append_files(rejected, rejected_path, checkpoint, trigger, query_name)
 
 
 def replace_table(path: str, file_format: str = "parquet") -> Callable[[DataFrame, int], None]:
