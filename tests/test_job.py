@@ -178,3 +178,15 @@ def test_a_target_inside_a_glob_source_is_refused(spark, scratch, source):
     spec = default_job(f"{source}/*.parquet", f"{source}/out", "parquet")
     with pytest.raises(SettingError):
         run_job(spark, spec)
+
+
+def test_summaries_are_written_sorted(spark, scratch, source):
+    spec = default_job(source, f"{scratch}/out", "parquet")
+    run_job(spark, spec)
+    files = [p for p in os.listdir(spec.department_summary.path) if p.endswith(".parquet")]
+    assert len(files) == 1
+    rows = read_parquet(spark, spec.department_summary.path).collect()
+    ordered = summaries.sort_by_avg_salary(spark.createDataFrame(rows)).collect()
+    assert [r.department for r in rows] == [r.department for r in ordered]
+    bands = read_csv(spark, spec.band_summary.path, schema="age_group string, salary_category string, count bigint").collect()
+    assert [(r.age_group, r.salary_category) for r in bands] == sorted((r.age_group, r.salary_category) for r in bands)

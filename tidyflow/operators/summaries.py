@@ -100,11 +100,24 @@ def band_order() -> tuple[Column, ...]:
 
 
 def with_position(summary: DataFrame, order: tuple[Column, ...]) -> DataFrame:
-    """Prefix a 1-based ``position`` in ``order`` and sort by it."""
+    """Prefix a 1-based ``position`` in ``order`` and sort by it.
+
+    The numbering window already gathers the summary into one partition, so
+    a local sort orders the result without another exchange.
+    """
     numbered = summary.select(
         F.row_number().over(Window.orderBy(*order)).alias("position"), *summary.columns
     )
-    return numbered.orderBy("position")
+    return numbered.sortWithinPartitions("position")
+
+
+def sorted_small(summary: DataFrame, order: tuple[Column, ...]) -> DataFrame:
+    """A summary in one sorted partition, ready to be written as one file.
+
+    Only for tables bounded by their number of groups: one task sorts it,
+    and no sampling job is needed to plan a range exchange.
+    """
+    return summary.coalesce(1).sortWithinPartitions(*order)
 
 
 def sort_by_avg_salary(dept_summary: DataFrame) -> DataFrame:
@@ -127,7 +140,7 @@ def top_departments_by_avg_salary(dept_summary: DataFrame, n: int = 20) -> DataF
         F.row_number().over(Window.orderBy(*department_order())).alias("position"),
         *dept_summary.columns,
     )
-    return ranked.where(F.col("position") <= n).orderBy("position")
+    return ranked.where(F.col("position") <= n).sortWithinPartitions("position")
 
 
 def _as_records(df: DataFrame, section: str, n: int) -> DataFrame:

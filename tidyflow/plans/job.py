@@ -45,6 +45,7 @@ from tidyflow.operators.summaries import (
     department_order,
     band_summary_from_cube,
     department_summary_from_cube,
+    sorted_small,
     summary_cube,
 )
 from tidyflow.sources.formats import Format, SettingError
@@ -227,9 +228,9 @@ def run_job(
         cube = summary_cube(flagged, (VALID_FLAG,)).persist(StorageLevel.MEMORY_AND_DISK)
         rows_read, rows_valid = _counts(cube)
         valid_cube = cube.where(F.col(VALID_FLAG))
-        depts = department_summary_from_cube(valid_cube).orderBy(*department_order())
+        depts = sorted_small(department_summary_from_cube(valid_cube), department_order())
         done("department_summary", write_table(depts, spec.department_summary))
-        bands = band_summary_from_cube(valid_cube).orderBy(*band_order())
+        bands = sorted_small(band_summary_from_cube(valid_cube), band_order())
         done("band_summary", write_table(bands, spec.band_summary))
     finally:
         if cube is not None:
@@ -275,10 +276,10 @@ def run_batches(
         rows_read, rows_valid = _counts(cube)
         valid_cube = cube.where(F.col(VALID_FLAG))
         depts = department_summary_from_cube(valid_cube, (batch_column,))
-        depts = depts.orderBy(F.asc(batch_column), *department_order()).drop(batch_column)
+        depts = sorted_small(depts, (F.asc(batch_column), *department_order())).drop(batch_column)
         write_table(depts, spec.department_summary)
         bands = band_summary_from_cube(valid_cube, (batch_column,))
-        bands = bands.orderBy(F.asc(batch_column), *band_order()).drop(batch_column)
+        bands = sorted_small(bands, (F.asc(batch_column), *band_order())).drop(batch_column)
         write_table(bands, spec.band_summary)
     finally:
         if cube is not None:
