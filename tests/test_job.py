@@ -190,3 +190,15 @@ def test_summaries_are_written_sorted(spark, scratch, source):
     assert [r.department for r in rows] == [r.department for r in ordered]
     bands = read_csv(spark, spec.band_summary.path, schema="age_group string, salary_category string, count bigint").collect()
     assert [(r.age_group, r.salary_category) for r in bands] == sorted((r.age_group, r.salary_category) for r in bands)
+
+
+def test_a_text_age_column_does_not_fail_the_job(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/a.csv", "w") as out:
+        out.write("name,age,email,salary,department,hire_date\n")
+        out.write('Ada,40,a@x,"$65,000",D,2020-01-01\nBo,abc,b@x,$5000,D,2020-01-01\nCy,,c@x,$7000,D,2020-01-01\n')
+    spec = default_job(f"{scratch}/csv", f"{scratch}/out", "csv")
+    report = run_job(spark, spec)
+    assert (report.rows_read, report.rows_valid) == (3, 1)
+    detail = read_parquet(spark, spec.detail.path)
+    assert dict(detail.dtypes)["age"] == "int" and [r.name for r in detail.collect()] == ["ADA"]

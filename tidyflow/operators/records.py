@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidyflow.functions.banding import age_band, salary_band
 from tidyflow.functions.cleaning import (
@@ -70,9 +71,14 @@ def clean_records(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     names extra input columns kept unchanged after the six (for example a
     batch key that a later grouping needs); all other columns are dropped.
     """
+    age = F.col("age")
+    if isinstance(df.schema["age"].dataType, StringType):
+        # A text age (one bad value makes a CSV reader infer text) is read
+        # as a whole number; text that is not one counts as missing.
+        age = age.try_cast("int")
     return df.select(
         normalize_name(F.col("name")).alias("name"),
-        fill_missing_age(F.col("age")).alias("age"),
+        fill_missing_age(age).alias("age"),
         strip_email_whitespace(F.col("email")).alias("email"),
         parse_currency(F.col("salary")).alias("salary"),
         F.col("department"),
