@@ -33,7 +33,7 @@ def csv_malformed_lines(lines: DataFrame, expected_fields: int = EXPECTED_FIELDS
 
 
 def json_corrupt_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not one JSON object, as Spark's JSON reader judges them.
+    """Lines that are not one JSON object, as Spark's JSON reader reads them.
 
     Uses the same parser and options as the file reader (permissive mode,
     single quotes allowed). The schema holds only the corrupt-record column:

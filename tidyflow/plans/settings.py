@@ -2,7 +2,7 @@
 
 The check is a Spark expression over the whole table, so it runs before any
 employee data is read. Turning accepted rows into ``JobSpec`` objects, or
-into the thresholds of the rule sweep, needs them on the driver: settings
+into the thresholds of the rule sweep, needs them on the Spark driver: settings
 are control data (one row per configured run), not employee data.
 """
 
