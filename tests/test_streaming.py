@@ -84,3 +84,14 @@ def test_quarantine_stream_survives_a_restart(spark, scratch):
     table, everything = run_twice(spark, scratch, ingest.quarantine_rejected)
     expected = records.rejected_records(everything)
     assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())
+
+
+def test_csv_arrivals_are_read_with_their_header(spark, scratch):
+    from tidyflow.sources.readers import RAW_EMPLOYEE_SCHEMA
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.csv", "w") as out:
+        out.write('name,age,email,salary,department,hire_date\nAda,40,a@x,"$65,000",D,2020-01-01\nBo,17,b@x,$5000,D,2020-01-01\n')
+    arrivals = ingest.read_arrivals(spark, f"{scratch}/landing", RAW_EMPLOYEE_SCHEMA, "csv")
+    ingest.run_until_caught_up(ingest.ingest_detail(arrivals, f"{scratch}/detail", f"{scratch}/ckpt"))
+    assert [r.name for r in read_parquet(spark, f"{scratch}/detail").collect()] == ["ADA"]

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from tidyflow.operators.records import flag_records, rejected_detail, transform_records
 from tidyflow.operators.rules import DEFAULT_RULES, Rules
 from tidyflow.operators.summaries import band_summary, department_summary
+from tidyflow.sources.formats import resolve_format
 
 # Trigger that processes everything available in bounded micro-batches and
 # then stops: the usual way to run a stream as a scheduled job.
@@ -41,13 +42,17 @@ def read_arrivals(
     schema: StructType | str,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over the files that arrive under ``path``.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch. A schema is required, as for any file stream.
+    micro-batch. A schema is required, as for any file stream. CSV files
+    are read with a header row unless ``options`` say otherwise.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    fmt = resolve_format(file_format)
+    merged = {**({"header": "true"} if fmt == "csv" else {}), **(options or {})}
+    reader = spark.readStream.format(fmt).schema(schema).options(**{k: str(v) for k, v in merged.items()})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
