@@ -250,3 +250,10 @@ def test_resent_records_span_batches_and_match_nulls(spark):
     df = spark.createDataFrame(rows, RAW + ", batch_id bigint")
     got = {r.name: (r.batches, r.first_batch, r.last_batch, r.rows) for r in quality.resent_records(df).collect()}
     assert got == {"Ada": (2, 20240101, 20240301, 3), "Bo": (2, 20240101, 20250101, 2)}
+
+
+def test_department_variants_group_case_and_space_spellings(spark):
+    rows = [(f"n{i}", 40, "a@x", "$1", d, None) for i, d in
+            enumerate(["Billing", "billing", "Billing ", "Billing", "HR", "", " ", None, "Care"])]
+    got = {(r.normalized, r.spelling): r.rows for r in quality.department_variants(spark.createDataFrame(rows, RAW)).collect()}
+    assert got == {("billing", "Billing"): 2, ("billing", "billing"): 1, ("billing", "Billing "): 1, ("", ""): 1, ("", " "): 1}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyflow.functions.cleaning import parse_currency
@@ -108,3 +108,22 @@ def resent_records(df: DataFrame, batch_id: str = "batch_id") -> DataFrame:
         F.sum("copies").alias("rows"),
     )
     return per_record.where(F.col("batches") > 1)
+
+
+def department_variants(df: DataFrame) -> DataFrame:
+    """Department spellings that differ only in case or outer spaces.
+
+    Departments are grouped by their lower-cased, space-trimmed form; every
+    form written in more than one way is listed with each spelling and its
+    row count. NULL departments are left out. Rows are counted per spelling
+    first (partial aggregates), so the window that counts spellings per form
+    sees one row per distinct department value.
+    """
+    spellings = (
+        df.where(F.col("department").isNotNull())
+        .groupBy("department")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lower(F.trim(F.col("department"))).alias("normalized"), F.col("department").alias("spelling"), "rows")
+    )
+    per_form = Window.partitionBy("normalized")
+    return spellings.withColumn("spellings", F.count(F.lit(1)).over(per_form)).where(F.col("spellings") > 1).drop("spellings")

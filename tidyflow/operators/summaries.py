@@ -29,7 +29,12 @@ def department_summary(valid: DataFrame) -> DataFrame:
     NULL is a group of its own; case and spaces distinguish values. A group
     holding a NaN salary has NaN mean and total.
     """
-    return valid.groupBy("department").agg(
+    return department_summary_by(valid, ())
+
+
+def department_summary_by(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``department_summary`` per value of ``keys`` (for example a batch key)."""
+    return valid.groupBy(*keys, "department").agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.avg("salary").alias("avg_salary"),
         F.sum("salary").alias("total_salary"),

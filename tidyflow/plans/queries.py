@@ -134,6 +134,12 @@ def department_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.department_summary(_valid(spark, tables_dir))
 
 
+def department_summary_by_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department summary of each delivery batch, keyed by batch_id."""
+    valid = records.transform_records(employees(spark, tables_dir), carry=("batch_id",))
+    return summaries.department_summary_by(valid, ("batch_id",))
+
+
 def band_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.band_summary(_valid(spark, tables_dir))
 
@@ -202,6 +208,11 @@ def resent_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resent_records(employees(spark, tables_dir))
 
 
+def department_variants_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department spellings that differ only in case or outer spaces, with row counts."""
+    return quality.department_variants(employees(spark, tables_dir))
+
+
 def csv_malformed_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_checks.csv_malformed_lines(catalog.table(spark, tables_dir, "employee_csv_lines"))
 
