@@ -121,3 +121,16 @@ def test_run_all_reports_a_failed_run_and_goes_on(spark, scratch):
     report = {r.run_id: r for r in settings.run_all(spark, runs, {"parquet": path}, f"{scratch}/runs").collect()}
     assert report[1].status == "failed" and "office" in report[1].error
     assert report[2].status == "succeeded"
+
+
+def test_run_all_in_parallel_reports_the_same(spark, scratch):
+    path = f"{scratch}/employees"
+    spark.read.parquet(f"{tables('sf0.001')}/employees.parquet").write.parquet(path)
+    runs = spark.createDataFrame([run(i, source="parquet", min_age=str(16 + i)) for i in range(4)] + [run(9, source="xml")], RUNS)
+    one = settings.run_all(spark, runs, {"parquet": path}, f"{scratch}/serial").collect()
+    many = settings.run_all(spark, runs, {"parquet": path}, f"{scratch}/parallel", parallelism=3).collect()
+
+    def strip(rows):
+        return [(r.run_id, r.status, r.rows_read, r.rows_valid) for r in rows]
+
+    assert strip(one) == strip(many)

@@ -9,6 +9,7 @@ are control data (one row per configured run), not employee data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -193,29 +194,35 @@ def run_all(
     runs: DataFrame,
     sources: Mapping[str, str | Sequence[str]],
     output_root: str,
+    parallelism: int = 1,
 ) -> DataFrame:
-    """Execute every settings row as its own run, in ``run_id`` order.
+    """Execute every settings row as its own run.
 
     Every row is checked first, before any data is read. Accepted rows run
     the employee job with their own source format, rules, target formats,
     modes and detail partitioning, into ``output_root/run-<run_id>``;
     rejected rows are reported with the first failing setting. A run that
-    fails is reported and does not stop the others. Returns one report row
-    per settings row.
+    fails is reported and does not stop the others. Runs are independent,
+    so up to ``parallelism`` of them are submitted at once from separate
+    threads, letting Spark interleave their jobs on the cluster. Returns
+    one report row per settings row, in ``run_id`` order.
     """
     checked = runs.join(check_run_settings(runs), "run_id").orderBy("run_id").collect()
-    report = []
-    for row in checked:
+    root = output_root.rstrip("/")
+
+    def execute(row: Row) -> tuple:
         run_id = int(row["run_id"])
         if not row["accepted"]:
-            report.append((run_id, False, row["first_failure"], "rejected", None, None, None, None))
-            continue
+            return (run_id, False, row["first_failure"], "rejected", None, None, None, None)
         try:
-            result = run_job(spark, job_of(row, sources, f"{output_root.rstrip('/')}/run-{run_id}"))
-        except Exception as err:  # a failed run is reported, and the next one runs
-            report.append((run_id, True, None, "failed", None, None, None, str(err)[:1000]))
-            continue
-        report.append(
-            (run_id, True, None, "succeeded", result.rows_read, result.rows_valid, ",".join(result.written), None)
-        )
+            result = run_job(spark, job_of(row, sources, f"{root}/run-{run_id}"))
+        except Exception as err:  # a failed run is reported, and the others still run
+            return (run_id, True, None, "failed", None, None, None, str(err)[:1000])
+        return (run_id, True, None, "succeeded", result.rows_read, result.rows_valid, ",".join(result.written), None)
+
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            report = list(pool.map(execute, checked))
+    else:
+        report = [execute(row) for row in checked]
     return spark.createDataFrame(report, RUN_REPORT_SCHEMA)
