@@ -64,18 +64,25 @@ def setting_checks() -> dict[str, Column]:
     return checks
 
 
+def first_failure() -> Column:
+    """The name of the first setting that fails its check, or NULL."""
+    return F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in setting_checks().items()])
+
+
+def with_check(runs: DataFrame) -> DataFrame:
+    """Settings rows with ``accepted`` and ``first_failure`` added."""
+    checked = runs.withColumn("first_failure", first_failure())
+    return checked.withColumn("accepted", F.col("first_failure").isNull())
+
+
 def check_run_settings(runs: DataFrame) -> DataFrame:
     """``run_id, accepted, first_failure`` for every settings row."""
-    checks = setting_checks()
-    first_failure = F.coalesce(*[F.when(~ok, F.lit(name)) for name, ok in checks.items()])
-    return runs.select("run_id", first_failure.alias("first_failure")).select(
-        "run_id", F.col("first_failure").isNull().alias("accepted"), "first_failure"
-    )
+    return with_check(runs).select("run_id", "accepted", "first_failure")
 
 
 def accepted_runs(runs: DataFrame) -> DataFrame:
     """The settings rows that pass every check."""
-    return runs.join(check_run_settings(runs).where("accepted").select("run_id"), "run_id", "left_semi")
+    return runs.where(first_failure().isNull())
 
 
 def rules_of(row: Row | Mapping) -> Rules:
@@ -207,7 +214,7 @@ def run_all(
     threads, letting Spark interleave their jobs on the cluster. Returns
     one report row per settings row, in ``run_id`` order.
     """
-    checked = runs.join(check_run_settings(runs), "run_id").orderBy("run_id").collect()
+    checked = with_check(runs).orderBy("run_id").collect()
     root = output_root.rstrip("/")
 
     def execute(row: Row) -> tuple:
