@@ -23,6 +23,7 @@ def one_column(spark, values, ddl):
 
 
 def test_normalize_name_upper_cases_and_trims_spaces_only(spark):
+    # Made-up names with padding, accents, a tab, a sharp s and a no-break space.
     names = ["  ada   lin  ", "zoë núñez-d'arc", "\ttab lead", "straße", " nbsp ", "   ", "", None]
     got = [r[0] for r in one_column(spark, names, "n string").select(normalize_name(F.col("n"))).collect()]
     assert got == ["ADA   LIN", "ZOË NÚÑEZ-D'ARC", "\tTAB LEAD", "STRASSE", " NBSP ", "", "", None]
@@ -48,6 +49,7 @@ def test_fill_missing_age_keeps_64_bit_ages(spark):
 
 
 def test_strip_email_whitespace_deletes_ascii_whitespace_and_keeps_case(spark):
+    # Made-up addresses with spaces, tabs and other ASCII whitespace inside.
     emails = [" U1 @\tExample.org ", "a\nb\u000bc\fd\re@x", "keep nbsp@x", "", None, "@"]
     got = [r[0] for r in one_column(spark, emails, "e string").select(strip_email_whitespace(F.col("e"))).collect()]
     assert got == ["U1@Example.org", "abcde@x", "keep nbsp@x", "", None, "@"]
