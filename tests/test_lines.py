@@ -81,3 +81,10 @@ def test_json_corrupt_lines_on_made_up_lines(spark):
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     assert sorted(r.line_no for r in json_corrupt_lines(df).collect()) == [3, 4, 5, 7]
+
+
+def test_json_lines_the_object_rule_and_the_reader_disagree_on(spark):
+    # Made-up lines: trailing text after an object, and an array of objects.
+    lines = [("f", 1, '{"a": 1} trailing'), ("f", 2, '[{"a": 1}, {"a": 2}]')]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    assert [r.line_no for r in json_corrupt_lines(df).collect()] == [2]
