@@ -38,8 +38,9 @@ def json_corrupt_lines(lines: DataFrame) -> DataFrame:
     Uses the same parser and options as the file reader (permissive mode,
     single quotes allowed). The schema holds only the corrupt-record column:
     the parser still tokenises every key and value, so any syntax error,
-    truncation or non-object value marks the line, while type conversion
-    is skipped.
+    truncation or non-object value (an array included) marks the line,
+    while type conversion is skipped. As in the file reader, text after a
+    complete object is not looked at.
     """
     parsed = F.from_json(
         F.col("line"),
