@@ -134,3 +134,16 @@ def test_run_all_in_parallel_reports_the_same(spark, scratch):
         return [(r.run_id, r.status, r.rows_read, r.rows_valid) for r in rows]
 
     assert strip(one) == strip(many)
+
+
+def test_placeholders_are_filled_from_parameters_before_the_check(spark):
+    runs = spark.createDataFrame(
+        [run(1, min_age="${MIN_AGE}", detail_mode="${DEFAULT_WRITE_MODE}"), run(2, min_salary="${MISSING}")], RUNS
+    )
+    filled = settings.substitute_parameters(runs, {"MIN_AGE": "21", "DEFAULT_WRITE_MODE": "append"})
+    got = {r.run_id: r.first_failure for r in settings.check_run_settings(filled).collect()}
+    assert got == {1: None, 2: "min_salary"}
+    row = filled.where("run_id = 1").first()
+    assert settings.rules_of(row).min_age == 21 and row.detail_mode == "append"
+    unchanged = {r.run_id: r.first_failure for r in settings.check_run_settings(settings.substitute_parameters(runs, {})).collect()}
+    assert unchanged == {1: "detail_mode", 2: "min_salary"}

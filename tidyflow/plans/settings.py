@@ -40,6 +40,23 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 SWEEP_RULE_SETS_PER_PASS = 64
 
 
+def substitute_parameters(runs: DataFrame, params: Mapping[str, str]) -> DataFrame:
+    """Replace ``${NAME}`` placeholders in the text settings with ``params``.
+
+    Only names present in ``params`` are replaced (the caller may pass
+    ``os.environ``); any other placeholder stays and then fails the check.
+    Values are inserted as text and checked like any other setting.
+    """
+    text_columns = [f.name for f in runs.schema.fields if f.dataType.simpleString() == "string"]
+    replaced = {}
+    for column in text_columns:
+        value = F.col(column)
+        for name, text in params.items():
+            value = F.replace(value, F.lit("${" + name + "}"), F.lit(str(text)))
+        replaced[column] = value
+    return runs.withColumns(replaced) if replaced and params else runs
+
+
 def _lowered_in(column: str, allowed: Sequence[str]) -> Column:
     return F.coalesce(F.lower(F.col(column)).isin(*allowed), F.lit(False))
 
