@@ -147,3 +147,13 @@ def test_placeholders_are_filled_from_parameters_before_the_check(spark):
     assert settings.rules_of(row).min_age == 21 and row.detail_mode == "append"
     unchanged = {r.run_id: r.first_failure for r in settings.check_run_settings(settings.substitute_parameters(runs, {})).collect()}
     assert unchanged == {1: "detail_mode", 2: "min_salary"}
+
+
+def test_run_all_fills_placeholders_when_given_parameters(spark, scratch):
+    path = f"{scratch}/employees"
+    spark.read.parquet(f"{tables('sf0.001')}/employees.parquet").write.parquet(path)
+    runs = spark.createDataFrame([run(1, source="${DEFAULT_INPUT_FORMAT}")], RUNS)
+    rejected = settings.run_all(spark, runs, {"parquet": path}, f"{scratch}/a").first()
+    assert rejected.status == "rejected" and rejected.first_failure == "source_format"
+    filled = settings.run_all(spark, runs, {"parquet": path}, f"{scratch}/b", params={"DEFAULT_INPUT_FORMAT": "parquet"}).first()
+    assert filled.status == "succeeded" and filled.rows_read == 1900

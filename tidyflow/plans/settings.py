@@ -219,10 +219,12 @@ def run_all(
     sources: Mapping[str, str | Sequence[str]],
     output_root: str,
     parallelism: int = 1,
+    params: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Execute every settings row as its own run.
 
-    Every row is checked first, before any data is read. Accepted rows run
+    Placeholders are first filled from ``params`` when given (see
+    ``substitute_parameters``). Every row is checked before any data is read. Accepted rows run
     the employee job with their own source format, rules, target formats,
     modes and detail partitioning, into ``output_root/run-<run_id>``;
     rejected rows are reported with the first failing setting. A run that
@@ -231,6 +233,8 @@ def run_all(
     threads, letting Spark interleave their jobs on the cluster. Returns
     one report row per settings row, in ``run_id`` order.
     """
+    if params:
+        runs = substitute_parameters(runs, params)
     checked = with_check(runs).orderBy("run_id").collect()
     root = output_root.rstrip("/")
 
