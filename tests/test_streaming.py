@@ -95,3 +95,17 @@ def test_csv_arrivals_are_read_with_their_header(spark, scratch):
     arrivals = ingest.read_arrivals(spark, f"{scratch}/landing", RAW_EMPLOYEE_SCHEMA, "csv")
     ingest.run_until_caught_up(ingest.ingest_detail(arrivals, f"{scratch}/detail", f"{scratch}/ckpt"))
     assert [r.name for r in read_parquet(spark, f"{scratch}/detail").collect()] == ["ADA"]
+
+
+def test_summary_state_partitions_do_not_follow_the_session_setting(spark, scratch):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        table, everything = run_twice(spark, scratch, ingest.maintain_band_summary)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    state = f"{scratch}/checkpoint/state/0"
+    assert len([p for p in os.listdir(state) if p.isdigit()]) == ingest.SUMMARY_STATE_PARTITIONS
+    expected = summaries.band_summary(records.transform_records(everything))
+    assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())

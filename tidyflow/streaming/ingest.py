@@ -35,6 +35,12 @@ from tidyflow.sources.formats import resolve_format
 # then stops: the usual way to run a stream as a scheduled job.
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
+# State partitions of a summary stream. Its state holds one entry per group
+# (a department, or a band pair), and the rows shuffled into it are partial
+# aggregates, one per group per task, so a few partitions suffice at any
+# input size.
+SUMMARY_STATE_PARTITIONS = 8
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -118,12 +124,30 @@ def replace_table(path: str, file_format: str = "parquet") -> Callable[[DataFram
     return write
 
 
+def _start_with_partitions(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stream whose stateful shuffle uses ``partitions`` partitions.
+
+    Spark fixes a stream's state partitions from the session's shuffle
+    setting when the stream first starts (a restart reads them back from
+    the checkpoint), and the running stream keeps its own copy of the
+    session settings, so the setting is changed only around ``start``.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _maintain(
     summary: DataFrame,
     table_path: str,
     checkpoint: str,
     trigger: Mapping[str, object],
     query_name: str | None,
+    state_partitions: int,
 ) -> StreamingQuery:
     writer = (
         summary.writeStream.outputMode("complete")
@@ -133,7 +157,7 @@ def _maintain(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return _start_with_partitions(summary.sparkSession, state_partitions, writer.start)
 
 
 def maintain_department_summary(
@@ -143,9 +167,11 @@ def maintain_department_summary(
     rules: Rules = DEFAULT_RULES,
     trigger: Mapping[str, object] = AVAILABLE_NOW,
     query_name: str | None = None,
+    state_partitions: int = SUMMARY_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``department_summary`` of all valid rows so far at ``table_path``."""
-    return _maintain(department_summary(transform_records(arrivals, rules)), table_path, checkpoint, trigger, query_name)
+    summary = department_summary(transform_records(arrivals, rules))
+    return _maintain(summary, table_path, checkpoint, trigger, query_name, state_partitions)
 
 
 def maintain_band_summary(
@@ -155,9 +181,11 @@ def maintain_band_summary(
     rules: Rules = DEFAULT_RULES,
     trigger: Mapping[str, object] = AVAILABLE_NOW,
     query_name: str | None = None,
+    state_partitions: int = SUMMARY_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``band_summary`` of all valid rows so far at ``table_path``."""
-    return _maintain(band_summary(transform_records(arrivals, rules)), table_path, checkpoint, trigger, query_name)
+    summary = band_summary(transform_records(arrivals, rules))
+    return _maintain(summary, table_path, checkpoint, trigger, query_name, state_partitions)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
