@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, naming, packing, wavelet
+from tidyflow.llm import contamination, naming, packing, passages, wavelet
 from tidyflow.llm.tables import read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
@@ -43,3 +43,9 @@ def packed_sequences_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def repeated_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-word passages of earlier ones: words before, words removed, digest of the rest."""
+    kept = passages.remove_repeated_passages(read_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
