@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, naming, packing, passages, wavelet
-from tidyflow.llm.tables import read_documents
+from tidyflow.llm import contamination, language, naming, packing, passages, wavelet
+from tidyflow.llm.tables import bucket_of, read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
 
@@ -49,3 +49,11 @@ def repeated_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word passages of earlier ones: words before, words removed, digest of the rest."""
     kept = passages.remove_repeated_passages(read_documents(spark, tables_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three folds in four."""
+    docs = read_documents(spark, tables_dir)
+    held_out = bucket_of(F.col("doc_id"), 4) == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
