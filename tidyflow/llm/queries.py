@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, language, naming, packing, passages, wavelet
+from tidyflow.llm import contamination, language, naming, packing, passages, private_data, wavelet
 from tidyflow.llm.tables import bucket_of, read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
@@ -57,3 +57,18 @@ def language_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = bucket_of(F.col("doc_id"), 4) == 2
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def private_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its private spans, and digest and counts of those found by their plain patterns."""
+    found = private_data.find_private_data(read_documents(spark, tables_dir))
+    plain = F.filter("spans", lambda s: s["plain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
