@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, language, naming, packing, passages, private_data, wavelet
+from tidyflow.llm import contamination, language, lattice, naming, packing, passages, private_data, wavelet
 from tidyflow.llm.tables import bucket_of, read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
@@ -72,3 +72,11 @@ def private_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = [number(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_probability_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a subword model of nine folds in ten, beside that of word counts."""
+    held_out = bucket_of(F.col("doc_id"), 10) == 0
+    return lattice.score_documents(
+        read_documents(spark, tables_dir), held_out, default_tokenizer_path(), class_col="lang"
+    )
