@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, language, lattice, naming, packing, passages, private_data, wavelet
+from tidyflow.llm import contamination, language, lattice, naming, packing, passages, private_data, similar, wavelet
 from tidyflow.llm.tables import bucket_of, read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
@@ -80,3 +80,8 @@ def document_probability_query(spark: SparkSession, tables_dir: str) -> DataFram
     return lattice.score_documents(
         read_documents(spark, tables_dir), held_out, default_tokenizer_path(), class_col="lang"
     )
+
+
+def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id reached by links of 90 % similarity in three-word shingles."""
+    return similar.link_similar(read_documents(spark, tables_dir), shingle_words=3, percent=90)
