@@ -10,8 +10,9 @@ group, and groups are joined on prefix shingles. This happens in two steps.
 First each group meets one group per shingle, and each class one of its
 group, which finds most links at a cost that is linear even where thousands
 of near copies meet. Then all remaining group pairs that size and position
-allow are expanded, but only for classes that aren't connected yet. Every
-pair of classes is verified on the whole sets.
+allow are expanded, but only for classes that aren't connected yet. Pairs
+whose sets differ in too many shingles, by a parity of each set and by the
+prefixes alone, are left out; the others are verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -85,38 +86,90 @@ def _parts(numbers: Iterator[int], counts: list[np.ndarray]) -> pa.RecordBatch:
     )
 
 
+def _ordered(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Shingles as positive numbers that put those with low counts first."""
+    slot = (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+    rarity = np.minimum(counts[slot], (1 << 23) - 1).astype(np.uint64)
+    return (rarity << np.uint64(40)) | (hashes & np.uint64((1 << 40) - 1))
+
+
 def _set_rows(texts: DataFrame, size: int, percent: int, counts: np.ndarray | None) -> DataFrame:
-    """(doc_id, n, h1, h2, shingles): each text's set by size and two hashes, with its prefix if ``counts`` are given, else whole."""
+    """(doc_id, n, h1, h2, shingles): each text's set by size and two hashes, which of 128 slots hold an odd
+    number of its shingles, and its prefix if ``counts`` are given, else the whole set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch):
                 hashes, first = _shingles(step.column("text"), size)
                 sets, digests = [], []
+                order = None if counts is None else _ordered(hashes, counts)
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                    own = np.unique(hashes[a:b])
-                    digests.append((len(own), mixed(own).sum(), mixed(own ^ np.uint64(0x5851F42D4C957F2D)).sum()))
-                    if counts is not None and len(own):
-                        prefix = len(own) + -percent * len(own) // 100 + 1
-                        own = own[np.lexsort((own, counts[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))[:prefix]]
+                    own, where = np.unique(hashes[a:b], return_index=True)
+                    slots = np.bincount((own & np.uint64(127)).astype(np.int64), minlength=128) & 1
+                    odd = np.packbits(slots.astype(np.uint8)).view(np.uint64)
+                    digests.append((len(own), mixed(own).sum(), mixed(own ^ np.uint64(0x5851F42D4C957F2D)).sum(), *odd))
+                    if order is not None and len(own):
+                        own = np.sort(order[a:b][where])[: len(own) + -percent * len(own) // 100 + 1]
                     sets.append(own)
-                n, h1, h2 = np.array(digests, np.uint64).reshape(-1, 3).T.copy().view(np.int64)
+                n, h1, h2, odd1, odd2 = np.array(digests, np.uint64).reshape(-1, 5).T.copy().view(np.int64)
                 places = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 shingles = pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate(sets).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [step.column("doc_id"), *map(pa.array, (n, h1, h2)), shingles], names=["doc_id", "n", "h1", "h2", "shingles"]
+                    [step.column("doc_id"), *map(pa.array, (n, h1, h2, odd1, odd2)), shingles],
+                    names=["doc_id", "n", "h1", "h2", "odd1", "odd2", "shingles"],
                 )
 
-    return texts.select("doc_id", "text").mapInArrow(rows, "doc_id long, n long, h1 long, h2 long, shingles array<long>")
+    return texts.select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, n long, h1 long, h2 long, odd1 long, odd2 long, shingles array<long>"
+    )
+
 
+def _few_differences(differences: Column, x: str, y: str, percent: int) -> Column:
+    """Whether sets of ``x.n`` and ``y.n`` shingles may differ in so many and still be similar enough."""
+    return differences * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def _possible(percent: int) -> Column:
+    """What two entries x and y of one prefix shingle tell: sizes, positions and parities allow enough similarity."""
+    smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    shared = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
+    odd = F.bit_count(F.col("x.odd1").bitwiseXOR(F.col("y.odd1"))) + F.bit_count(F.col("x.odd2").bitwiseXOR(F.col("y.odd2")))
+    return (
+        (smaller * 100 >= larger * percent)
+        & (shared * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))
+        & F.coalesce(_few_differences(odd, "x", "y", percent), F.lit(True))
+    )
+
+
+def _plausible(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs (g, h) of groups whose prefixes don't already differ in too many shingles."""
+    x = groups.select(F.col("group").alias("g"), "n", "shingles").alias("x")
+    y = groups.select(F.col("group").alias("h"), "n", "shingles").alias("y")
+    last = F.least(F.array_max("x.shingles"), F.array_max("y.shingles"))
+    a, b = (F.filter(f"{t}.shingles", lambda v: v <= last) for t in "xy")
+    differences = F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b))
+    return pairs.join(x, "g").join(y, "h").where(_few_differences(differences, "x", "y", percent)).select("g", "h")
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose whole sets are similar enough."""
+    key = ["n", "h1", "h2"]
+    pairs = save(pairs.distinct(), "pairs")
+    either = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    wanted = save(either.join(classes.select("class", "first", *key), "class"), "paired-classes")
+    ids = narrow_lookup(save(wanted.select(F.col("first").alias("doc_id")).distinct(), "paired-documents"))
+    sets = save(
+        _set_rows(texts.join(ids, "doc_id", "left_semi"), size, percent, None)
+        .join(narrow_lookup(wanted.select("class", *key)), key)
+        .dropDuplicates(["class"])
+        .select("class", "shingles"),
+        "shingle-sets",
+    )
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
     enough = common * (100 + percent) >= percent * (F.size("sa") + F.size("sb"))
-    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+    return save(pairs.join(left, "a").join(right, "b").where(enough).select("a", "b"), "links")
 
 
 def _size_class(n: Column, percent: int) -> Column:
@@ -142,51 +195,56 @@ def link_similar(
     key = ["n", "h1", "h2"]
     classes = save(
         rows.where("n > 0 and doc_id is not null")
-        .groupBy(*key, "shingles")
+        .groupBy(*key, "odd1", "odd2", "shingles")
         .agg(F.min("doc_id").alias("first"))
         .withColumn("class", F.monotonically_increasing_id()),
         "shingle-classes",
     )
-    grouped = classes.groupBy("n", "shingles").agg(F.min("class").alias("group"), F.collect_list("class").alias("classes"))
-    groups = save(grouped, "prefix-groups")
-    entries = groups.select("group", "n", F.posexplode("shingles").alias("pos", "shingle"))
-    meeting = entries.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    # the parities tell more than the prefix; a group has those of all its classes only if it has one
+    alone = F.count(F.lit(1)) == 1
+    groups = save(
+        classes.groupBy("n", "shingles").agg(
+            F.min("class").alias("group"),
+            F.collect_list("class").alias("classes"),
+            *(F.when(alone, F.max(c)).alias(c) for c in ("odd1", "odd2")),
+        ),
+        "prefix-groups",
+    )
+    entries = groups.select("group", "n", "odd1", "odd2", F.posexplode("shingles").alias("pos", "shingle"))
+    meeting = (
+        groups.select("group", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low < high")
+    )
     entries = save(entries.join(save(meeting.select("shingle"), "met-shingles"), "shingle"), "prefix-entries")
 
-    own_size = _size_class(F.col("n"), percent).alias("size")
-    hubs = entries.groupBy("shingle", own_size).agg(F.min(F.struct(F.xxhash64("group").alias("rank"), "group")).alias("hub"))
-    to_hub = entries.select("shingle", own_size, "group").join(hubs, ["shingle", "size"])
-    first_pairs = (
-        to_hub.select(F.col("hub.group").alias("a"), F.col("group").alias("b"))
-        .unionByName(groups.where(F.size("classes") > 1).select(F.col("group").alias("a"), F.explode("classes").alias("b")))
-        .where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    wanted = save(
-        entries.select("group")
+    traits = ("n", "pos", "odd1", "odd2")
+    sized = entries.withColumn("size", _size_class(F.col("n"), percent))
+    hubs = sized.groupBy("shingle", "size").agg(F.min(F.struct(F.xxhash64("group"), "group", *traits)).alias("hub"))
+    hubs = hubs.select("shingle", "size", *(F.col(f"hub.{c}").alias(c) for c in ("group", *traits)))
+    to_hub = (
+        sized.alias("x")
+        .join(hubs.alias("y"), ["shingle", "size"])
+        .where((F.col("x.group") != F.col("y.group")) & _possible(percent))
+        .select(F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h"))
         .distinct()
-        .unionByName(groups.where(F.size("classes") > 1).select("group"))
-        .distinct()
-        .join(groups.select("group", F.explode("classes").alias("class")), "group")
-        .join(classes, "class")
-        .select("class", "group", *key, "first"),
-        "candidate-classes",
     )
-    sources = texts.join(narrow_lookup(save(wanted.select(F.col("first").alias("doc_id")).distinct(), "candidates")), "doc_id", "left_semi")
-    sets = save(
-        _set_rows(sources, shingle_words, percent, None)
-        .join(wanted.select("class", *key), key)
-        .groupBy("class")
-        .agg(F.max("shingles").alias("shingles")),
-        "shingle-sets",
+    first_pairs = _plausible(to_hub, groups, percent).select(F.col("g").alias("a"), F.col("h").alias("b")).unionByName(
+        groups.where(F.size("classes") > 1)
+        .select(F.col("group").alias("a"), F.explode("classes").alias("b"))
+        .where("a <> b")
     )
-    links = save(_verified(first_pairs, sets, percent), "first-links")
-    parts = wanted.join(connected_components(links), wanted["class"] == F.col("node"), "left").select(
-        "class", "group", F.coalesce("component", "class").alias("part")
+    links = _verified(first_pairs, classes, texts, shingle_words, percent)
+    members = groups.select("group", F.explode("classes").alias("class"))
+    parts = save(
+        members.join(connected_components(links), F.col("class") == F.col("node"), "left").select(
+            "class", "group", F.coalesce("component", "class").alias("part")
+        ),
+        "first-parts",
     )
-    parts = save(parts, "first-parts")
-    links = links.unionByName(_verified(_further_pairs(entries, parts, percent), sets, percent))
+    further = _further_pairs(entries, groups, parts, percent)
+    links = links.unionByName(_verified(further, classes, texts, shingle_words, percent))
 
     found = connected_components(links)
     linked = classes.join(found, classes["class"] == found["node"], "left").select(
@@ -202,7 +260,7 @@ def link_similar(
     )
 
 
-def _further_pairs(entries: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _further_pairs(entries: DataFrame, groups: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in different parts that a common prefix shingle, their sizes and its positions allow."""
     spans = parts.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     placed = entries.join(spans, "group")
@@ -215,18 +273,13 @@ def _further_pairs(entries: DataFrame, parts: DataFrame, percent: int) -> DataFr
         placed.join(largest, "shingle", "left").where("main is null or low <> main or high <> main").drop("main"), "entries-apart"
     )
     x, y = apart.alias("x"), placed.alias("y")
-    smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    shared = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
-    possible = (
-        (F.col("x.group") != F.col("y.group"))
-        & ((F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high")))
-        & (smaller * 100 >= larger * percent)
-        & (shared * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))
+    open_pair = (F.col("x.group") != F.col("y.group")) & (
+        (F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high"))
     )
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & possible).select(
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & open_pair & _possible(percent)).select(
         F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h")
     )
     within = spans.where("low < high").select(F.col("group").alias("g"), F.col("group").alias("h"))
     a = parts.select(F.col("group").alias("g"), F.col("class").alias("a"), F.col("part").alias("pa"))
     b = parts.select(F.col("group").alias("h"), F.col("class").alias("b"), F.col("part").alias("pb"))
-    return pairs.distinct().unionByName(within).join(a, "g").join(b, "h").where("pa <> pb").select("a", "b")
+    return _plausible(pairs.distinct(), groups, percent).unionByName(within).join(a, "g").join(b, "h").where("pa <> pb").select("a", "b")
