@@ -219,10 +219,11 @@ def link_similar(
     )
     entries = save(entries.join(save(meeting.select("shingle"), "met-shingles"), "shingle"), "prefix-entries")
 
-    traits = ("n", "pos", "odd1", "odd2")
+    # the hub of a shingle has the fewest rarer ones before it: of near copies, that with the fewest changes
+    traits = ("n", "odd1", "odd2")
     sized = entries.withColumn("size", _size_class(F.col("n"), percent))
-    hubs = sized.groupBy("shingle", "size").agg(F.min(F.struct(F.xxhash64("group"), "group", *traits)).alias("hub"))
-    hubs = hubs.select("shingle", "size", *(F.col(f"hub.{c}").alias(c) for c in ("group", *traits)))
+    hubs = sized.groupBy("shingle", "size").agg(F.min(F.struct("pos", F.xxhash64("group"), "group", *traits)).alias("hub"))
+    hubs = hubs.select("shingle", "size", *(F.col(f"hub.{c}").alias(c) for c in ("pos", "group", *traits)))
     to_hub = (
         sized.alias("x")
         .join(hubs.alias("y"), ["shingle", "size"])
