@@ -90,33 +90,52 @@ def benchmark_hits(
     keyed = save(_by_rarest_word(windows, texts, passes), "rarest-words")
 
     words = texts.select("doc_id", alphanumeric_words(F.col("text")).alias("w"))
-    occurring = words.select("doc_id", "w", F.posexplode("w").alias("pos", "word"))
+    occurring = words.select("doc_id", F.posexplode("w").alias("pos", "word"))
+    parts = [F.broadcast(keyed.where(F.col("part") == part).drop("part")) for part in range(passes)]
+    places = save(
+        reduce(DataFrame.unionByName, [occurring.join(part.select("word"), "word").select("doc_id", "pos") for part in parts])
+        .groupBy("doc_id")
+        .agg(F.collect_set("pos").alias("places")),
+        "rare-word-places",
+    )
+    # the words around each place: the windows that may cover it lie within
     first = F.greatest(F.col("pos") - size + 1, F.lit(0))
-    found = []
-    for part in range(passes):
-        near = occurring.join(F.broadcast(keyed.where(F.col("part") == part).drop("part")), "word").select(
-            "doc_id", "pos", "windows", first.alias("first"), F.slice("w", first + 1, F.lit(2 * size - 1)).alias("near")
-        )
-        found.append(
-            near.select(
-                "doc_id",
+    around = save(
+        join_by_id(words, places, "inner")
+        .select(
+            "doc_id",
+            F.explode(
                 F.transform(
-                    F.filter(
-                        "windows",
-                        lambda x: F.when(
-                            F.col("pos") >= x["offset"],
-                            F.slice("near", F.col("pos") - F.col("first") - x["offset"] + 1, F.size(x["window"]))
-                            == x["window"],
-                        ).otherwise(False),
+                    "places",
+                    lambda p: F.struct(
+                        p.alias("pos"),
+                        F.element_at("w", p + 1).alias("word"),
+                        F.slice("w", F.greatest(p - size + 1, F.lit(0)) + 1, F.lit(2 * size - 1)).alias("near"),
                     ),
-                    lambda x: F.struct(
-                        (F.col("pos") - x["offset"]).alias("start"),
-                        F.size(x["window"]).alias("length"),
-                        x["items"].alias("items"),
-                    ),
-                ).alias("hits"),
-            ).where(F.size("hits") > 0)
+                )
+            ).alias("x"),
         )
+        .select("doc_id", "x.*"),
+        "rare-word-contexts",
+    )
+    found = [
+        around.join(part, "word").select(
+            "doc_id",
+            F.transform(
+                F.filter(
+                    "windows",
+                    lambda x: F.when(
+                        F.col("pos") >= x["offset"],
+                        F.slice("near", F.col("pos") - first - x["offset"] + 1, F.size(x["window"])) == x["window"],
+                    ).otherwise(False),
+                ),
+                lambda x: F.struct(
+                    (F.col("pos") - x["offset"]).alias("start"), F.size(x["window"]).alias("length"), x["items"].alias("items")
+                ),
+            ).alias("hits"),
+        ).where(F.size("hits") > 0)
+        for part in parts
+    ]
     per_document = (
         reduce(DataFrame.unionByName, found)
         .groupBy("doc_id")
