@@ -10,7 +10,9 @@ around them are hashed, and the first document of each is looked up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,42 +29,62 @@ COVER = (0, 1, 3, 8, 12, 18)
 LAST = (1 << 63) - 1
 
 
-def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Units(Protocol):
+    """What texts are made of: one hash per unit of all texts, and the number of units before each text."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+
+
+@dataclass(frozen=True)
+class Cover:
+    """Positions modulo ``period`` such that every difference occurs between two of them."""
+
+    period: int
+    places: tuple[int, ...]
+
+
+WORD_COVER = Cover(PERIOD, COVER)
+
+
+def _anchors(words: Units, size: int, cover: Cover) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of a column of texts: hash, text number, word position in the text."""
-    span = size - PERIOD + 1
+    span = size - cover.period + 1
     hashes = window_hashes(words.hashes, span)
     text = owners(words.first)[: len(hashes)]
     place = np.arange(len(hashes)) - words.first[text]
-    fits = np.isin(place % PERIOD, COVER) & (place + span <= np.diff(words.first)[text])
+    fits = np.isin(place % cover.period, cover.places) & (place + span <= np.diff(words.first)[text])
     return hashes[fits], text[fits], place[fits]
 
 
-def _anchor_rows(texts: DataFrame, size: int) -> DataFrame:
+def anchor_rows(texts: DataFrame, size: int, cover: Cover, units: Callable[[pa.Array], Units]) -> DataFrame:
+    """(anchor, order) for every anchor of (order, text), in texts seen as words or other ``units``."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch):
-                hashes, text, _ = _anchors(Words(step.column("text")), size)
+                hashes, text, _ = _anchors(units(step.column("text")), size, cover)
                 order = step.column("order").to_numpy()[text]
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(order)], names=["anchor", "order"])
 
     return texts.select("order", "text").mapInArrow(rows, "anchor long, order long")
 
 
-def _window_rows(marked: DataFrame, size: int) -> DataFrame:
+def window_rows(marked: DataFrame, size: int, cover: Cover, units: Callable[[pa.Array], Units]) -> DataFrame:
     """The windows of (order, text, anchors) that hold one of the listed anchors."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch):
-                words = Words(step.column("text"))
-                hashes, text, place = _anchors(words, size)
+                words = units(step.column("text"))
+                hashes, text, place = _anchors(words, size, cover)
                 listed = step.column("anchors")
                 wanted = listed.flatten().to_numpy().view(np.uint64)
                 both = np.isin(hashes, wanted)  # of any text in this step; a few windows more do no harm
                 text, place = text[both], place[both]
                 windows = window_hashes(words.hashes, size)
                 holds = np.zeros(len(words.hashes) + 1, np.int64)
-                np.add.at(holds, words.first[text] + np.maximum(place - PERIOD + 1, 0), 1)
+                np.add.at(holds, words.first[text] + np.maximum(place - cover.period + 1, 0), 1)
                 np.add.at(holds, words.first[text] + place + 1, -1)
                 at = np.flatnonzero(np.cumsum(holds)[: len(windows)])
                 text = owners(words.first)[at]
@@ -123,7 +145,7 @@ def remove_repeated_passages(
     if size < PERIOD:
         raise ValueError(f"size must be at least {PERIOD}")
     texts = documents(df, id_col, text_col).withColumn("order", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)))
-    anchors = _anchor_rows(texts, size)
+    anchors = anchor_rows(texts, size, WORD_COVER, Words)
     shared = anchors.groupBy("anchor").agg(F.min("order").alias("a"), F.max("order").alias("b")).where("a < b")
     lists = save(
         anchors.join(save(shared.select("anchor"), "shared-anchors"), "anchor", "left_semi")
@@ -133,7 +155,7 @@ def remove_repeated_passages(
     )
     having = narrow_lookup(lists.select("order"))
     marked = save(texts.join(having, "order", "left_semi"), "texts-with-anchors")
-    windows = _window_rows(marked.join(lists, "order").select("order", "text", "anchors"), size)
+    windows = window_rows(marked.join(lists, "order").select("order", "text", "anchors"), size, WORD_COVER, Words)
     origins = save(
         windows.groupBy("window").agg(F.min("order").alias("origin"), F.max("order").alias("last")).where("origin < last").drop("last"),
         "window-origins",

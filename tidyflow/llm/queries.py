@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, language, lattice, naming, packing, passages, private_data, similar, wavelet
+from tidyflow.llm import contamination, language, lattice, naming, packing, passages, private_data, similar, substrings, wavelet
 from tidyflow.llm.tables import bucket_of, read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
@@ -85,3 +85,9 @@ def document_probability_query(spark: SparkSession, tables_dir: str) -> DataFram
 def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id reached by links of 90 % similarity in three-word shingles."""
     return similar.link_similar(read_documents(spark, tables_dir), shingle_words=3, percent=90)
+
+
+def repeated_strings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur elsewhere too: bytes, removed bytes and runs, digest of the rest."""
+    kept = substrings.remove_repeated_strings(read_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
