@@ -12,7 +12,7 @@ from tidyflow.plans.job import JobSpec, default_job, run_batches, run_job
 from tidyflow.sources import SettingError, SourceSpec, TargetSpec
 from tidyflow.sources.readers import read_csv, read_parquet
 
-from conftest import multiset
+from row_sets import multiset
 
 EXTRACT = "name string, age int, email string, salary string, department string, hire_date string, batch_id bigint"
 

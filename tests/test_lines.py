@@ -7,7 +7,7 @@ import os
 from tidyflow.operators.lines import csv_malformed_lines, json_corrupt_lines
 from tidyflow.sources.readers import read_json
 
-from conftest import tables
+from row_sets import tables
 
 
 def python_field_count(line: str) -> int:

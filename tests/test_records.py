@@ -12,84 +12,87 @@ from pyspark.sql import functions as F
 from tidyflow.operators import quality, records, summaries
 from tidyflow.operators.rules import Rules
 
-from conftest import multiset
+from row_sets import multiset
 
 RAW = "name string, age int, email string, salary string, department string, hire_date string"
 
-# Made-up employee rows: the five clean sample records plus two invalid ones.
-SAMPLE = [
-    ("John Doe", 28, "john.doe@example.org", "$65,000", "Engineering", "2020-01-15"),
-    ("Jane Smith", 35, "jane.smith@example.org", "$85,000", "Marketing", "2019-03-20"),
-    ("Bob Johnson", 42, "bob.johnson@example.org", "$95,000", "Engineering", "2018-06-10"),
-    ("Alice Brown", 29, "alice.brown@example.org", "$55,000", "HR", "2021-02-28"),
-    ("Charlie Wilson", 38, "charlie.wilson@example.org", "$75,000", "Sales", "2017-11-05"),
-    ("No Age", None, "no.age.example.org", "$0", "HR", "2020-01-01"),
-    ("No At", 30, "no.at.example.org", "$70,000", "Sales", "2020-01-01"),
+# Made up for these tests: a bakery's staff, and three entries that each break one validity rule.
+STAFF = [
+    ("Ilse Brandt", 19, "ilse@bakery.example", "$1,250.50", "Night shift", None),
+    ("Tomasz Gil", 47, "t.gil@bakery.example", "$50,000", "Ovens", "2011-09-01"),
+    ("Ana Reyes", 30, "ana @bakery.example", "49999.75", "Ovens", "2016-02-29"),
+    ("Noor Haddad", 63, "noor@bakery.example", "$100,000", "Deliveries", "1999-12-31"),
+    ("Per Lund", 50, "lund@bakery.example", "$120,250.25", "Deliveries", "not known"),
+]
+REFUSED = [
+    ("Apprentice", 16, "new@bakery.example", "$9,000", "Ovens", None),
+    ("Volunteer", 71, "help@bakery.example", "$12", "Deliveries", None),
+    ("Offline", 44, "ask at the counter", "$31,000", "Night shift", None),
 ]
 
 
-def generated_rows(n=1000):
-    # Made-up employees: ages 25 to 64, salaries from 50000 up, five departments in turn.
-    departments = ["Engineering", "Marketing", "Sales", "HR", "Finance"]
+def pay_grid():
+    """Made-up rows: every third age from 16 to 67 at each of four sites, which pay one salary each."""
     return [
-        (f"Employee {i}", 25 + i % 40, f"employee{i}@example.org", f"${50000 + i:,}", departments[i % 5], "2020-01-01")
-        for i in range(n)
+        (f"{site} {age}", age, f"{site}-{age}@grid.example", str(pay), site, None)
+        for site, pay in (("Annex", 500), ("Mill", 20000), ("Shop", 75000), ("Office", 150000))
+        for age in range(16, 70, 3)
     ]
 
 
-def test_transform_schema_and_golden_rows(spark):
-    out = records.transform_records(spark.createDataFrame(SAMPLE, RAW))
+def test_transform_schema_and_rows(spark):
+    out = records.transform_records(spark.createDataFrame(STAFF + REFUSED, RAW))
     assert out.columns == list(records.DETAIL_COLUMNS)
     types = dict(out.dtypes)
     assert types["salary"] == "double" and types["processed_at"] == "timestamp" and types["age"] == "int"
-    assert sorted(r.name for r in out.collect()) == ["ALICE BROWN", "BOB JOHNSON", "CHARLIE WILSON", "JANE SMITH", "JOHN DOE"]
+    assert {r.name for r in out.collect()} == {"ILSE BRANDT", "TOMASZ GIL", "ANA REYES", "NOOR HADDAD", "PER LUND"}
 
 
-def test_golden_department_and_band_summaries(spark):
-    valid = records.transform_records(spark.createDataFrame(SAMPLE, RAW))
+def test_department_and_band_summaries(spark):
+    valid = records.transform_records(spark.createDataFrame(STAFF + REFUSED, RAW))
     depts = summaries.sort_by_avg_salary(summaries.department_summary(valid)).collect()
     assert [(r.department, r.employee_count, r.avg_salary, r.total_salary) for r in depts] == [
-        ("Marketing", 1, 85000.0, 85000.0),
-        ("Engineering", 2, 80000.0, 160000.0),
-        ("Sales", 1, 75000.0, 75000.0),
-        ("HR", 1, 55000.0, 55000.0),
+        ("Deliveries", 2, 110125.125, 220250.25),
+        ("Ovens", 2, 49999.875, 99999.75),
+        ("Night shift", 1, 1250.5, 1250.5),
     ]
     bands = summaries.sort_by_bands(summaries.band_summary(valid)).collect()
     assert [(r.position, r.age_group, r.salary_category, r["count"]) for r in bands] == [
-        (1, "Middle", "Medium", 3),
-        (2, "Young", "Medium", 2),
+        (1, "Middle", "Low", 1),
+        (2, "Middle", "Medium", 1),
+        (3, "Senior", "High", 2),
+        (4, "Young", "Low", 1),
     ]
 
 
-def test_generated_thousand_rows(spark):
-    valid = records.transform_records(spark.createDataFrame(generated_rows(), RAW))
-    assert valid.count() == 1000
+def test_summaries_of_a_grid_of_ages_and_salaries(spark):
+    # of 18 ages 17 are old enough: 4 young, 7 middle, 6 senior; the annex pays too little
+    valid = records.transform_records(spark.createDataFrame(pay_grid(), RAW))
     depts = summaries.sort_by_avg_salary(summaries.department_summary(valid)).collect()
-    assert [(r.department, r.employee_count, r.avg_salary, r.total_salary) for r in depts] == [
-        ("Finance", 200, 50501.5, 10100300.0),
-        ("HR", 200, 50500.5, 10100100.0),
-        ("Sales", 200, 50499.5, 10099900.0),
-        ("Marketing", 200, 50498.5, 10099700.0),
-        ("Engineering", 200, 50497.5, 10099500.0),
-    ]
-    bands = summaries.sort_by_bands(summaries.band_summary(valid)).collect()
-    assert [(r.age_group, r.salary_category, r["count"]) for r in bands] == [
-        ("Middle", "Medium", 500),
-        ("Senior", "Medium", 375),
-        ("Young", "Medium", 125),
+    assert [(r.department, r.employee_count, r.total_salary) for r in depts] == [
+        ("Office", 17, 17 * 150000.0), ("Shop", 17, 17 * 75000.0), ("Mill", 17, 17 * 20000.0)
     ]
+    bands = {(r.age_group, r.salary_category): r["count"] for r in summaries.band_summary(valid).collect()}
+    ages = {"Young": 4, "Middle": 7, "Senior": 6}
+    assert bands == {(age, pay): n for age, n in ages.items() for pay in ("Low", "Medium", "High")}
 
 
-def test_empty_and_all_invalid_inputs_keep_the_schema(spark):
-    empty = records.transform_records(spark.createDataFrame([], RAW))
-    assert empty.columns == list(records.DETAIL_COLUMNS) and empty.count() == 0
-    invalid = [
-        ("A", 0, "a.example.org", "$0", "X", None),
-        ("B", -5, "b.example.org", "-$1000", "X", None),
-        ("C", None, "c.example.org", "$0", "X", None),
-    ]
-    assert records.transform_records(spark.createDataFrame(invalid, RAW)).count() == 0
-    assert summaries.department_summary(empty).count() == 0
+def test_empty_and_refused_inputs_keep_the_schema(spark):
+    for rows in ([], REFUSED):
+        out = records.transform_records(spark.createDataFrame(rows, RAW))
+        assert out.columns == list(records.DETAIL_COLUMNS) and out.count() == 0
+        assert summaries.department_summary(out).count() == 0
+
+
+def test_age_header_in_another_case(spark):
+    raw = spark.createDataFrame([(*STAFF[1][:1], "47", *STAFF[1][2:])], RAW.replace("age int", "Age string"))
+    assert [r.age for r in records.transform_records(raw).collect()] == [47]
+
+
+def test_impossible_batch_day_has_no_lag(spark):
+    rows = [(20240230, datetime(2024, 2, 1)), (20240110, datetime(2024, 1, 8, 12))]
+    found = quality.late_arrivals(spark.createDataFrame(rows, "batch_id bigint, extracted_at timestamp")).collect()
+    assert {r.batch_id: r.max_days_late for r in found} == {20240230: None, 20240110: 2}
 
 
 def test_missing_column_is_an_error(spark):
@@ -105,7 +108,7 @@ def test_projection_drops_extra_columns_and_orders_fields(spark):
 
 def test_processed_at_is_one_instant_and_can_be_supplied(spark):
     when = datetime(2024, 5, 1, 12, 30, tzinfo=timezone.utc)
-    out = records.transform_records(spark.createDataFrame(SAMPLE, RAW), processed_at=when)
+    out = records.transform_records(spark.createDataFrame(STAFF + REFUSED, RAW), processed_at=when)
     stamps = {r.processed_at for r in out.collect()}
     assert stamps == {datetime(2024, 5, 1, 12, 30)}
 
@@ -159,7 +162,7 @@ def test_top_departments_keeps_the_first_n_in_order(spark):
 
 
 def test_cube_rollups_equal_direct_summaries(spark):
-    rows = generated_rows(300) + SAMPLE
+    rows = pay_grid() + STAFF + REFUSED
     valid = records.transform_records(spark.createDataFrame(rows, RAW))
     cube = summaries.summary_cube(valid)
     assert multiset(summaries.department_summary_from_cube(cube).collect()) == multiset(summaries.department_summary(valid).collect())
@@ -167,15 +170,15 @@ def test_cube_rollups_equal_direct_summaries(spark):
 
 
 def test_rejected_and_valid_rows_partition_the_input(spark):
-    raw = spark.createDataFrame(SAMPLE + generated_rows(50) + [("x", None, None, None, None, None)], RAW)
+    raw = spark.createDataFrame(STAFF + REFUSED + pay_grid() + [("x", None, None, None, None, None)], RAW)
     valid = records.transform_records(raw)
     rejected = records.rejected_records(raw)
     assert valid.count() + rejected.count() == raw.count()
     flags = rejected.select(F.greatest(*records.FAILURE_FLAGS).alias("any")).collect()
     assert all(r.any for r in flags)
     by_name = {r.name: r for r in rejected.collect()}
-    assert by_name["NO AGE"].fails_min_age and by_name["NO AGE"].fails_min_salary and by_name["NO AGE"].fails_email
-    assert not by_name["NO AT"].fails_min_age and by_name["NO AT"].fails_email
+    fails = {n: tuple(by_name[n][f] for f in records.FAILURE_FLAGS) for n in ("APPRENTICE", "VOLUNTEER", "OFFLINE", "X")}
+    assert set(fails.values()) == {(True, False, False), (False, True, False), (False, False, True), (True, True, True)}
 
 
 def test_custom_rules_change_bounds_and_cuts(spark):
@@ -199,9 +202,9 @@ def test_rules_refuse_non_numbers_and_can_check_cut_order():
 
 
 def test_rule_failure_counts_add_up(spark):
-    raw = spark.createDataFrame(SAMPLE, RAW)
+    raw = spark.createDataFrame(STAFF + REFUSED, RAW)
     got = {r.rule: (r.passed, r.failed) for r in quality.rule_failure_counts(raw).collect()}
-    assert got == {"min_age": (6, 1), "min_salary": (6, 1), "email": (5, 2)}
+    assert got == {"min_age": (7, 1), "min_salary": (7, 1), "email": (7, 1)}
 
 
 def test_unparseable_salaries_counts_exact_texts(spark):
@@ -213,7 +216,7 @@ def test_unparseable_salaries_counts_exact_texts(spark):
 def test_building_a_transform_runs_no_job(spark):
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    raw = spark.createDataFrame(SAMPLE, RAW)
+    raw = spark.createDataFrame(STAFF + REFUSED, RAW)
     valid = records.transform_records(raw)
     summaries.department_summary(valid)
     summaries.band_summary(valid)
@@ -221,7 +224,7 @@ def test_building_a_transform_runs_no_job(spark):
 
 
 def test_preview_has_each_section(spark):
-    raw = spark.createDataFrame(SAMPLE, RAW)
+    raw = spark.createDataFrame(STAFF + REFUSED, RAW)
     valid = records.transform_records(raw)
     preview = summaries.preview_rows(
         raw, valid,
@@ -229,7 +232,7 @@ def test_preview_has_each_section(spark):
         summaries.sort_by_bands(summaries.band_summary(valid)),
     )
     counts = {r.section: r["count"] for r in preview.groupBy("section").count().collect()}
-    assert counts == {"raw": 5, "cleaned": 5, "department_summary": 4, "band_summary": 2}
+    assert counts == {"raw": 5, "cleaned": 5, "department_summary": 3, "band_summary": 4}
 
 
 def test_late_arrivals_counts_rows_exported_before_their_batch_day(spark):

@@ -9,7 +9,7 @@ import pytest
 
 from tidyflow.plans import queries, sql
 
-from conftest import multiset, tables
+from row_sets import multiset, tables
 
 TABLE_NAMES = ("employees", "etl_runs", "employee_csv_lines", "employee_json_lines")
 

@@ -11,7 +11,7 @@ from tidyflow.operators.rules import Rules, parse_rule_number
 from tidyflow.plans import settings
 from tidyflow.sources import SourceSpec
 
-from conftest import multiset, tables
+from row_sets import multiset, tables
 
 RUNS = (
     "run_id bigint, source_format string, min_age string, min_salary string, salary_low string, "
@@ -75,13 +75,22 @@ def test_rule_sweep_matches_one_transform_per_run(spark):
     assert len(got) == 4
 
 
-def test_rule_sweep_splits_many_rule_sets_into_passes(spark, monkeypatch):
-    monkeypatch.setattr(settings, "SWEEP_RULE_SETS_PER_PASS", 2)
-    runs = spark.createDataFrame([run(i, min_age=str(15 + i)) for i in range(5)], RUNS)
-    employees = spark.read.parquet(f"{tables('sf0.001')}/employees.parquet")
-    got = {r.run_id: r.rows_valid for r in settings.rule_sweep_counts(runs, employees).collect()}
-    for i in range(5):
-        assert got[i] == records.transform_records(employees, Rules(min_age=15 + i)).count()
+def test_rule_sweep_of_many_rule_sets_counts_nan_and_missing_pay(spark):
+    runs = spark.createDataFrame([run(i, min_age=str(i)) for i in range(100)], RUNS)
+    rows = [(f"n{i}", i, "a@b", pay) for i in range(0, 100, 7) for pay in ("2000", "60000", "NaN", None)]
+    employees = spark.createDataFrame(rows, "name string, age int, email string, salary string").selectExpr(
+        "*", "'D' as department", "'' as hire_date"
+    )
+    got = {r.run_id: tuple(r)[1:] for r in settings.rule_sweep_counts(runs, employees).collect()}
+    for i in range(100):
+        old_enough = sum(age >= i for age in range(0, 100, 7))
+        assert got[i] == (3 * old_enough, old_enough, old_enough, old_enough)
+
+
+def test_number_with_a_line_break_is_refused(spark):
+    runs = spark.createDataFrame([run(1, min_age="18\n"), run(2)], RUNS)
+    checked = {r.run_id: r.accepted for r in settings.check_run_settings(runs).collect()}
+    assert checked == {1: False, 2: True}
 
 
 def test_source_rows_by_format_reads_only_accepted_formats(spark, scratch):

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tidyflow.sources import Format, SettingError, SourceSpec, TargetSpec, read_table, resolve_format, resolve_mode, write_table
 from tidyflow.sources.convert import convert
-from tidyflow.sources.readers import RAW_EMPLOYEE_SCHEMA, order_columns, read_csv, read_json, read_parquet
+from tidyflow.sources.readers import RAW_EMPLOYEE_SCHEMA, count_rows, order_columns, read_csv, read_json, read_parquet
 from tidyflow.sources.writers import resolve_partition_columns
 
-from conftest import multiset
+from row_sets import multiset
 
 HEADER = "name,age,email,salary,department,hire_date"
 
@@ -211,3 +211,23 @@ def test_count_rows_equals_the_typed_read(spark, scratch):
     for spec in [SourceSpec(f"{scratch}/csv", "csv"), SourceSpec(f"{scratch}/json", "json"),
                  SourceSpec(f"{scratch}/csv", "csv", {"mode": "DROPMALFORMED"}, RAW_EMPLOYEE_SCHEMA)]:
         assert count_rows(spark, spec) == read_table(spark, spec).count()
+
+
+def test_dropped_csv_lines_are_the_same_whatever_is_read(spark, scratch):
+    # Made-up export: a bad age, a short line and a long one among two good lines.
+    lines = ["name,age,pay", "Ada,31,$1", "Bo,old,$2", "Cy,40", "Di,50,$3,x", "Ed,60,$4"]
+    (Path(scratch) / "staff.csv").write_text("\n".join(lines) + "\n")
+    spec = SourceSpec(scratch, "csv", {"mode": "DROPMALFORMED"}, "name string, age int, pay string")
+    df = read_table(spark, spec)
+    assert df.count() == len(df.collect()) == len(df.select("name").collect()) == count_rows(spark, spec) == 2
+
+
+def test_cut_json_line_keeps_no_value(spark, scratch):
+    # Made-up feed: one whole line, and the same line cut at every place.
+    line = '{"name": "Ada", "age": 31, "manager": {"name": "Bo"}}'
+    text = "\n".join([line, *(line[:i] for i in range(1, len(line)))])
+    (Path(scratch) / "feed.json").write_text(text + "\n")
+    rows = read_json(spark, scratch).collect()
+    assert len(rows) == len(line)
+    assert [r.name for r in rows if r.corrupt_record is None] == ["Ada"]
+    assert all(v is None for r in rows if r.corrupt_record for k, v in r.asDict().items() if k != "corrupt_record")

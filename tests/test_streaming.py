@@ -8,7 +8,7 @@ from tidyflow.operators import records, summaries
 from tidyflow.sources.readers import read_parquet
 from tidyflow.streaming import ingest
 
-from conftest import multiset
+from row_sets import multiset
 
 EXTRACT = "name string, age int, email string, salary string, department string, hire_date string, batch_id bigint"
 

@@ -57,8 +57,9 @@ def unparseable_salaries(df: DataFrame) -> DataFrame:
 
 
 def _epoch_day_of_batch(batch_id: str) -> Column:
-    """Days since 1970-01-01 of a yyyyMMdd batch day."""
-    return F.unix_date(F.to_date(F.col(batch_id).cast("string"), "yyyyMMdd"))
+    """Days since 1970-01-01 of a yyyyMMdd batch day; NULL for a day that doesn't exist."""
+    day = F.try_to_timestamp(F.col(batch_id).cast("string"), F.lit("yyyyMMdd"))
+    return F.unix_date(day.cast("date"))
 
 
 def _epoch_day_of_instant(ts: str) -> Column:

@@ -72,7 +72,7 @@ def clean_records(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     batch key that a later grouping needs); all other columns are dropped.
     """
     age = F.col("age")
-    if isinstance(df.schema["age"].dataType, StringType):
+    if isinstance(df.select("age").schema[0].dataType, StringType):
         # A text age (one bad value makes a CSV reader infer text) is read
         # as a whole number; text that is not one counts as missing.
         age = age.try_cast("int")

@@ -33,11 +33,7 @@ CHECK_ORDER = FORMAT_SETTINGS + MODE_SETTINGS + RULE_SETTINGS + (CUT_ORDER_CHECK
 
 # Spark regular expression for a plain decimal number (no exponent, no
 # separators), the form a rule setting must take once outer spaces go.
-PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-
-# Rule sets folded into one aggregate pass of the sweep (four aggregate
-# expressions each); more rule sets take more passes.
-SWEEP_RULE_SETS_PER_PASS = 64
+PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def substitute_parameters(runs: DataFrame, params: Mapping[str, str]) -> DataFrame:
@@ -134,54 +130,54 @@ def job_of(row: Row | Mapping, sources: Mapping[str, str | Sequence[str]], outpu
     )
 
 
-def _sweep_pass(cleaned: DataFrame, runs: list[tuple[int, Rules]]) -> DataFrame:
-    """Counts for each run's rules in one aggregate over ``cleaned``."""
-    distinct = list(dict.fromkeys(rules for _, rules in runs))
-    aggs = []
-    for i, rules in enumerate(distinct):
-        valid = meets_min_age(rules) & meets_min_salary(rules) & F.col("email_ok")
-        band = salary_band(F.col("salary"), rules.salary_low, rules.salary_medium)
-        aggs += [
-            F.count_if(valid).alias(f"v{i}"),
-            F.count_if(valid & (band == "Low")).alias(f"l{i}"),
-            F.count_if(valid & (band == "Medium")).alias(f"m{i}"),
-            F.count_if(valid & (band == "High")).alias(f"h{i}"),
-        ]
-    totals = cleaned.agg(*aggs)
-    per_run = [
-        F.struct(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            F.col(f"v{i}").alias("rows_valid"),
-            F.col(f"l{i}").alias("low_count"),
-            F.col(f"m{i}").alias("medium_count"),
-            F.col(f"h{i}").alias("high_count"),
-        )
-        for run_id, rules in runs
-        for i in [distinct.index(rules)]
-    ]
-    return totals.select(F.explode(F.array(*per_run)).alias("r")).select("r.*")
+def _steps_passed(value: Column, steps: Sequence[float]) -> Column:
+    """How many of the ascending ``steps`` are at most ``value``; NaN passes all."""
+    return F.size(F.filter(F.array(*[F.lit(float(s)) for s in steps]), lambda step: value >= step))
 
 
 def rule_sweep_counts(runs: DataFrame, employees: DataFrame) -> DataFrame:
     """Valid rows and salary band counts under each accepted run's rules.
 
-    Each group of up to ``SWEEP_RULE_SETS_PER_PASS`` distinct rule sets is
-    one scan of the employees with one global aggregate of conditional
-    counts (partial per task), instead of one scan per run.
+    The thresholds of all runs cut ages and salaries into intervals. One scan
+    counts the employees per pair of intervals, however many runs there are;
+    each run's counts are then sums over the intervals its rules admit.
     """
     accepted = accepted_runs(runs).select("run_id", *RULE_SETTINGS).orderBy("run_id").collect()
     plan = [(int(r["run_id"]), rules_of(r)) for r in accepted]
-    cleaned = clean_records(employees).select("age", "salary", has_at_sign().alias("email_ok"))
+    ages = sorted({float(r.min_age) for _, r in plan})
+    salaries = sorted({float(v) for _, r in plan for v in (r.min_salary, r.salary_low, r.salary_medium)})
+    rows = [
+        (run_id, ages.index(r.min_age) + 1, *(salaries.index(v) + 1 for v in (r.min_salary, r.salary_low, r.salary_medium)))
+        for run_id, r in plan
+    ]
+    admits = employees.sparkSession.createDataFrame(
+        rows, "run_id bigint, from_age int, from_salary int, from_medium int, from_high int"
+    )
     if not plan:
-        schema = "run_id bigint, rows_valid bigint, low_count bigint, medium_count bigint, high_count bigint"
-        return employees.sparkSession.createDataFrame([], schema)
-    rule_sets = list(dict.fromkeys(rules for _, rules in plan))
-    result = None
-    for start in range(0, len(rule_sets), SWEEP_RULE_SETS_PER_PASS):
-        chunk = set(rule_sets[start : start + SWEEP_RULE_SETS_PER_PASS])
-        part = _sweep_pass(cleaned, [(run_id, rules) for run_id, rules in plan if rules in chunk])
-        result = part if result is None else result.unionByName(part)
-    return result
+        zero = F.lit(0).cast("bigint")
+        return admits.select("run_id", *(zero.alias(c) for c in ("rows_valid", "low_count", "medium_count", "high_count")))
+    cells = (
+        clean_records(employees)
+        .where(has_at_sign() & F.col("salary").isNotNull())
+        .groupBy(_steps_passed(F.col("age"), ages).alias("age_step"), _steps_passed(F.col("salary"), salaries).alias("salary_step"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    admitted = (F.col("age_step") >= F.col("from_age")) & (F.col("salary_step") >= F.col("from_salary"))
+    low, high = F.col("salary_step") < F.col("from_medium"), F.col("salary_step") >= F.col("from_high")
+
+    def total(condition: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).alias(name)
+
+    return (
+        admits.join(cells, admitted, "left")
+        .groupBy("run_id")
+        .agg(
+            total(F.lit(True), "rows_valid"),
+            total(low, "low_count"),
+            total(~low & ~high, "medium_count"),
+            total(~low & high, "high_count"),
+        )
+    )
 
 
 def source_rows_by_format(runs: DataFrame, sources: Mapping[str, SourceSpec]) -> DataFrame:
@@ -245,7 +241,7 @@ def run_all(
         try:
             result = run_job(spark, job_of(row, sources, f"{root}/run-{run_id}"))
         except Exception as err:  # a failed run is reported, and the others still run
-            return (run_id, True, None, "failed", None, None, None, str(err)[:1000])
+            return (run_id, True, None, "failed", None, None, None, str(err))
         return (run_id, True, None, "succeeded", result.rows_read, result.rows_valid, ",".join(result.written), None)
 
     if parallelism > 1:

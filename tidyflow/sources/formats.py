@@ -46,19 +46,3 @@ def resolve_mode(name: str | None) -> str:
         lowered = name.lower()
         return "errorifexists" if lowered in ("error", "default") else lowered
     raise SettingError(f"unsupported save mode: {name!r}")
-
-
-def is_format(name: str | None) -> bool:
-    try:
-        resolve_format(name)
-    except SettingError:
-        return False
-    return True
-
-
-def is_mode(name: str | None) -> bool:
-    try:
-        resolve_mode(name)
-    except SettingError:
-        return False
-    return True

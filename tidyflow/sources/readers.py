@@ -63,12 +63,17 @@ def read_csv(
 
     Permissive by default: a line with too few fields gets NULLs, extra
     fields are ignored. Pass ``{"mode": "DROPMALFORMED"}`` and a schema to
-    drop lines whose field count or types do not fit.
+    drop lines whose field count or types do not fit. Such a line is dropped
+    whichever columns are used afterwards.
     """
     merged = {**CSV_DEFAULTS, **(options or {})}
     if schema is not None:
         merged.pop("inferSchema", None)
-    return _reader(spark, merged, schema).csv(_paths(path))
+    df = _reader(spark, merged, schema).csv(_paths(path))
+    if str(merged.get("mode", "")).upper() == "DROPMALFORMED" and df.columns:
+        # Spark judges only the columns it reads; this condition is always true and needs them all
+        df = df.where(F.hash(*df.columns) % 1 == 0)
+    return df
 
 
 def read_json(
@@ -77,9 +82,14 @@ def read_json(
     options: Mapping[str, str] | None = None,
     schema: StructType | str | None = None,
 ) -> DataFrame:
-    """JSON-lines files, one object per line; a bad line fills ``corrupt_record``."""
+    """JSON-lines files, one object per line; a bad line fills ``corrupt_record`` alone."""
     merged = {**JSON_DEFAULTS, **(options or {})}
-    return _reader(spark, merged, schema).json(_paths(path))
+    df = _reader(spark, merged, schema).json(_paths(path))
+    corrupt = merged["columnNameOfCorruptRecord"]
+    if corrupt not in df.columns:
+        return df
+    # the parser keeps the values that it read before the fault
+    return df.select(*(F.col(c) if c == corrupt else F.when(F.col(corrupt).isNull(), F.col(c)).alias(c) for c in df.columns))
 
 
 def read_parquet(
