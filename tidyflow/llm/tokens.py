@@ -13,6 +13,8 @@ from tidyflow.llm.hashing import run_hashes, text_bytes
 IDS = np.dtype("<u4")
 #: Encoded words kept by one Python worker; beyond it, the collection starts anew.
 REMEMBERED_WORDS = 2_000_000
+#: Texts given to the tokenizer at a time; what it returns takes far more memory than the ids.
+TEXTS_AT_ONCE = 10_000
 WHITE = np.zeros(256, bool)
 WHITE[[*range(9, 14), *range(28, 33)]] = True
 LETTER = np.zeros(256, bool)
@@ -75,10 +77,17 @@ class TextEncoder:
         self._hashes = np.zeros(0, np.uint64)
         self._from, self._count, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, IDS)
 
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [
+            np.array(x.ids, IDS)
+            for at in range(0, len(texts), TEXTS_AT_ONCE)
+            for x in self._tokenizer.encode_batch_fast(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False)
+        ]
+
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         if len(self._hashes) + len(hashes) > REMEMBERED_WORDS:
             raise OverflowError
-        encoded = [np.array(x.ids, IDS) for x in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        encoded = self._plain(parts)
         count = np.array([len(x) for x in encoded], np.int64)
         begin = len(self._ids) + np.cumsum(count) - count
         order = np.argsort(joined := np.concatenate((self._hashes, hashes)), kind="stable")
@@ -112,8 +121,7 @@ class TextEncoder:
             except OverflowError:
                 self._forget()
         else:  # more distinct words in this column than are ever kept
-            encoded = self._tokenizer.encode_batch_fast([x or "" for x in column.to_pylist()], add_special_tokens=False)
-            ids = [np.array(x.ids, IDS) for x in encoded]
+            ids = self._plain([x or "" for x in column.to_pylist()])
             return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
         at = np.searchsorted(self._hashes, hashes)[part]
         counts = self._count[at]
