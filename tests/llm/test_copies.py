@@ -86,6 +86,6 @@ def test_empty_table_gives_empty_result(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("cover", [passages.WORD_COVER, substrings.BYTE_COVER])
-def test_covers_hold_every_difference(cover):
+def test_cover_holds_every_difference():
+    cover = passages.WORD_COVER
     assert {(a - b) % cover.period for a in cover.places for b in cover.places} == set(range(cover.period))
