@@ -61,12 +61,23 @@ def test_rescan_reuse_gives_the_same_outputs(spark, scratch, source):
     when = datetime(2024, 6, 1, tzinfo=timezone.utc)
     a = default_job(source, f"{scratch}/a", "parquet")
     b = default_job(source, f"{scratch}/b", "parquet")
-    ra, rb = run_job(spark, a, when), run_job(spark, b, when, reuse="rescan")
+    ra, rb = run_job(spark, a, when, reuse="cache"), run_job(spark, b, when, reuse="rescan")
     assert (ra.rows_read, ra.rows_valid) == (rb.rows_read, rb.rows_valid)
     for x, y in [(a.detail.path, b.detail.path), (a.department_summary.path, b.department_summary.path)]:
         assert multiset(read_parquet(spark, x).collect()) == multiset(read_parquet(spark, y).collect())
 
 
+def test_text_source_with_a_schema_isnt_cached(spark, scratch, source):
+    read_parquet(spark, source).write.option("header", True).csv(f"{scratch}/csv")
+    given = SourceSpec(f"{scratch}/csv", "csv", schema=read_parquet(spark, source).schema)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    kept = []
+    spec = default_job(given, f"{scratch}/out")
+    report = run_job(spark, spec, after_write=lambda name, _: kept.append(len(spark.sparkContext._jsc.getPersistentRDDs())))
+    assert kept[0] == before
+    assert report.rows_valid == read_parquet(spark, spec.detail.path).count()
+
+
 def test_bad_target_format_fails_before_any_write(spark, scratch, source):
     spec = default_job(source, f"{scratch}/out", "parquet")
     bad = JobSpec(spec.source, spec.detail, spec.department_summary, TargetSpec(f"{scratch}/out/bands", "xml"))

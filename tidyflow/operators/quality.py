@@ -94,14 +94,25 @@ def resent_records(df: DataFrame, batch_id: str = "batch_id") -> DataFrame:
     record: the fields, ``batches`` (distinct batches holding it),
     ``first_batch``, ``last_batch`` and ``rows`` (all its copies).
 
-    Both steps are partial + final aggregates. The first folds copies per
-    (record, batch) inside each task before the shuffle, so a record that
-    makes up a large share of the rows reaches the second step as at most
-    one row per batch.
+    Records are first told apart by a hash, so that the first step shuffles
+    two numbers a row at most. Only rows whose hash occurs in several batches
+    are then grouped by all their fields. Copies of one batch are folded
+    inside each task before they are shuffled, so a record that makes up a
+    large share of the rows doesn't burden one task.
     """
-    per_batch = df.groupBy(*PERSON_COLUMNS, F.col(batch_id).alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("copies")
+    hashed = df.select(*PERSON_COLUMNS, F.col(batch_id).alias("batch_id"), F.xxhash64(*PERSON_COLUMNS).alias("record"))
+    spread = (
+        hashed.groupBy("record")
+        .agg(
+            F.min("batch_id").alias("first"),
+            F.max("batch_id").alias("last"),
+            F.count("batch_id").alias("dated"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .where("first < last or dated between 1 and rows - 1")  # no batch counts as a batch of its own
     )
+    resent = hashed.join(spread.select("record"), "record", "left_semi")
+    per_batch = resent.groupBy(*PERSON_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("copies"))
     per_record = per_batch.groupBy(*PERSON_COLUMNS).agg(
         F.count(F.lit(1)).alias("batches"),
         F.min("batch_id").alias("first_batch"),

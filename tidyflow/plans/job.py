@@ -71,7 +71,6 @@ TARGET_COLUMNS = {
 # source format (re-read a columnar source, cache a text source).
 REUSE_CACHE = "cache"
 REUSE_RESCAN = "rescan"
-REUSE_AUTO = "auto"
 
 
 @dataclass(frozen=True)
@@ -148,7 +147,7 @@ class JobReport:
 
 
 def default_job(
-    source_path: str | Sequence[str],
+    source: str | Sequence[str] | SourceSpec,
     output_root: str,
     source_format: Format | str = Format.CSV,
     rules: Rules = DEFAULT_RULES,
@@ -156,10 +155,14 @@ def default_job(
     detail_partitions: Sequence[str] = (),
 ) -> JobSpec:
     """The standard layout: detail and department summary as Parquet, the
-    band summary as CSV, all under ``output_root``."""
+    band summary as CSV, all under ``output_root``.
+
+    ``source`` is a path or several in ``source_format``, or a ``SourceSpec``
+    with its own format, reader options and schema.
+    """
     root = output_root.rstrip("/")
     return JobSpec(
-        source=SourceSpec(source_path, source_format),
+        source=source if isinstance(source, SourceSpec) else SourceSpec(source, source_format),
         detail=TargetSpec(f"{root}/transformed_employees", Format.PARQUET, mode, tuple(detail_partitions)),
         department_summary=TargetSpec(f"{root}/department_summary", Format.PARQUET, mode),
         band_summary=TargetSpec(f"{root}/age_group_summary", Format.CSV, mode),
@@ -176,12 +179,9 @@ def _counts(cube: DataFrame) -> tuple[int, int]:
     return int(totals["read"] or 0), int(totals["valid"] or 0)
 
 
-def _resolve_reuse(spec: JobSpec, reuse: str) -> str:
-    if reuse not in (REUSE_CACHE, REUSE_RESCAN, REUSE_AUTO):
-        raise ValueError(f"reuse must be one of {REUSE_CACHE!r}, {REUSE_RESCAN!r}, {REUSE_AUTO!r}")
-    if reuse == REUSE_AUTO:
-        return REUSE_RESCAN if spec.source.resolved_format() == Format.PARQUET.value else REUSE_CACHE
-    return reuse
+def _check_reuse(reuse: str) -> None:
+    if reuse not in (REUSE_CACHE, REUSE_RESCAN):
+        raise ValueError(f"reuse must be {REUSE_CACHE!r} or {REUSE_RESCAN!r}")
 
 
 def run_job(
@@ -189,7 +189,7 @@ def run_job(
     spec: JobSpec,
     processed_at: datetime | None = None,
     after_write: Callable[[str, TargetSpec], None] | None = None,
-    reuse: str = REUSE_AUTO,
+    reuse: str = REUSE_RESCAN,
 ) -> JobReport:
     """Run ``spec`` once and return its counts.
 
@@ -199,15 +199,13 @@ def run_job(
     earlier targets as written.
 
     ``reuse`` picks how the cube step gets the rows again after the detail
-    write. ``"cache"`` keeps them on the executors (memory, then local
-    disk); ``"rescan"`` re-reads the source, of which the cube needs only
-    four columns. ``"auto"`` (default) re-reads a Parquet source, where
-    column pruning makes the second read cheap and nothing has to be
-    cached, and caches a CSV or JSON source, whose rows would otherwise be
-    parsed twice.
+    write. ``"rescan"`` (default) reads the source once more with the schema
+    already found, and nothing is kept on the executors; ``"cache"`` keeps
+    the cleaned rows there (memory, then local disk), for a small source
+    that is slow to read.
     """
     spec.validate(spark)
-    reuse = _resolve_reuse(spec, reuse)
+    _check_reuse(reuse)
     instant = run_instant(processed_at)
     flagged = flag_records(read_table(spark, spec.source), spec.rules, instant)
     if reuse == REUSE_CACHE:
@@ -246,7 +244,7 @@ def run_batches(
     spec: JobSpec,
     batch_column: str = "batch_id",
     processed_at: datetime | None = None,
-    reuse: str = REUSE_AUTO,
+    reuse: str = REUSE_RESCAN,
 ) -> JobReport:
     """Append every delivery batch of the source to the three targets at once.
 
@@ -264,7 +262,7 @@ def run_batches(
     for name, target in spec.targets().items():
         if target.resolved_mode() != "append":
             raise SettingError(f"target {name}: a batch backfill appends, mode is {target.mode!r}")
-    reuse = _resolve_reuse(spec, reuse)
+    _check_reuse(reuse)
     instant = run_instant(processed_at)
     flagged = flag_records(read_table(spark, spec.source), spec.rules, instant, carry=(batch_column,))
     if reuse == REUSE_CACHE:
@@ -275,12 +273,8 @@ def run_batches(
         cube = summary_cube(flagged, (batch_column, VALID_FLAG)).persist(StorageLevel.MEMORY_AND_DISK)
         rows_read, rows_valid = _counts(cube)
         valid_cube = cube.where(F.col(VALID_FLAG))
-        depts = department_summary_from_cube(valid_cube, (batch_column,))
-        depts = sorted_small(depts, (F.asc(batch_column), *department_order())).drop(batch_column)
-        write_table(depts, spec.department_summary)
-        bands = band_summary_from_cube(valid_cube, (batch_column,))
-        bands = sorted_small(bands, (F.asc(batch_column), *band_order())).drop(batch_column)
-        write_table(bands, spec.band_summary)
+        write_table(department_summary_from_cube(valid_cube, (batch_column,)).drop(batch_column), spec.department_summary)
+        write_table(band_summary_from_cube(valid_cube, (batch_column,)).drop(batch_column), spec.band_summary)
     finally:
         if cube is not None:
             cube.unpersist()

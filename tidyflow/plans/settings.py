@@ -107,17 +107,19 @@ def rules_of(row: Row | Mapping) -> Rules:
     return Rules(*values)
 
 
-def job_of(row: Row | Mapping, sources: Mapping[str, str | Sequence[str]], output_root: str) -> JobSpec:
+def job_of(row: Row | Mapping, sources: Mapping[str, str | Sequence[str] | SourceSpec], output_root: str) -> JobSpec:
     """The ``JobSpec`` an accepted settings row describes.
 
-    ``sources`` maps each format name to where the source lives in it; the
-    targets go under ``output_root``.
+    ``sources`` maps each format name to where the source lives in it: a
+    path, or a ``SourceSpec`` with reader options and a schema. The targets
+    go under ``output_root``.
     """
     get = row.asDict() if isinstance(row, Row) else row
     fmt = get["source_format"].lower()
+    source = sources[fmt]
     root = output_root.rstrip("/")
     return JobSpec(
-        source=SourceSpec(sources[fmt], fmt),
+        source=source if isinstance(source, SourceSpec) else SourceSpec(source, fmt),
         detail=TargetSpec(
             f"{root}/transformed_employees",
             get["detail_format"],
@@ -212,7 +214,7 @@ RUN_REPORT_SCHEMA = (
 def run_all(
     spark: SparkSession,
     runs: DataFrame,
-    sources: Mapping[str, str | Sequence[str]],
+    sources: Mapping[str, str | Sequence[str] | SourceSpec],
     output_root: str,
     parallelism: int = 1,
     params: Mapping[str, str] | None = None,
