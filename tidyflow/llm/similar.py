@@ -145,7 +145,7 @@ def _plausible(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """The pairs (g, h) of groups whose prefixes don't already differ in too many shingles."""
     x = groups.select(F.col("group").alias("g"), "n", "shingles").alias("x")
     y = groups.select(F.col("group").alias("h"), "n", "shingles").alias("y")
-    last = F.least(F.array_max("x.shingles"), F.array_max("y.shingles"))
+    last = F.least(*(F.element_at(f"{t}.shingles", -1) for t in "xy"))  # prefixes are in ascending order
     a, b = (F.filter(f"{t}.shingles", lambda v: v <= last) for t in "xy")
     differences = F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b))
     return pairs.join(x, "g").join(y, "h").where(_few_differences(differences, "x", "y", percent)).select("g", "h")
