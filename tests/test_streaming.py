@@ -50,13 +50,13 @@ def test_detail_ingest_survives_a_restart(spark, scratch):
 def test_department_summary_stays_current(spark, scratch):
     table, everything = run_twice(spark, scratch, ingest.maintain_department_summary)
     expected = summaries.department_summary(records.transform_records(everything))
-    assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())
+    assert multiset(ingest.read_summary(spark, table).collect()) == multiset(expected.collect())
 
 
 def test_band_summary_stays_current(spark, scratch):
     table, everything = run_twice(spark, scratch, ingest.maintain_band_summary)
     expected = summaries.band_summary(records.transform_records(everything))
-    assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())
+    assert multiset(ingest.read_summary(spark, table).collect()) == multiset(expected.collect())
 
 
 def test_a_processing_time_trigger_also_catches_up(spark, scratch):
@@ -69,7 +69,7 @@ def test_a_processing_time_trigger_also_catches_up(spark, scratch):
     ingest.run_until_caught_up(query)
     assert not query.isActive
     expected = summaries.band_summary(records.transform_records(spark.createDataFrame(rows, EXTRACT)))
-    assert multiset(read_parquet(spark, f"{scratch}/table").collect()) == multiset(expected.collect())
+    assert multiset(ingest.read_summary(spark, f"{scratch}/table").collect()) == multiset(expected.collect())
 
 
 def test_detail_rows_carry_their_micro_batch_time(spark, scratch):
@@ -108,4 +108,14 @@ def test_summary_state_partitions_do_not_follow_the_session_setting(spark, scrat
     state = f"{scratch}/checkpoint/state/0"
     assert len([p for p in os.listdir(state) if p.isdigit()]) == ingest.SUMMARY_STATE_PARTITIONS
     expected = summaries.band_summary(records.transform_records(everything))
-    assert multiset(read_parquet(spark, table).collect()) == multiset(expected.collect())
+    assert multiset(ingest.read_summary(spark, table).collect()) == multiset(expected.collect())
+
+
+def test_a_summary_stays_readable_while_the_next_is_written(spark, scratch):
+    add = ingest.add_version(f"{scratch}/table")
+    add(spark.createDataFrame([("Care", 1), ("Billing", 2)], "department string, n int"), 0)
+    seen = ingest.read_summary(spark, f"{scratch}/table")
+    add(spark.createDataFrame([("Care", 3)], "department string, n int"), 1)
+    os.makedirs(f"{scratch}/table/{ingest.VERSION}=9999999999999999/_temporary/0")  # a write that has only begun
+    assert sorted(map(tuple, seen.collect())) == [("Billing", 2), ("Care", 1)]
+    assert [tuple(r) for r in ingest.read_summary(spark, f"{scratch}/table").collect()] == [("Care", 3)]

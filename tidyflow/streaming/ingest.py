@@ -9,8 +9,9 @@ a row:
   which records each micro-batch's files in its own log and skips a batch
   it has already committed;
 * the summaries are streaming aggregations whose running state lives in the
-  checkpoint's state store; each micro-batch replaces the summary table with
-  the complete current result, which makes a replayed batch harmless.
+  checkpoint's state store; each micro-batch adds the complete current result
+  to the summary table as a new version, which makes a replayed batch
+  harmless. ``read_summary`` reads the newest finished one.
 
 No watermark is set, so rows that arrive late are counted in full. The
 aggregation state holds one entry per group (department, or band pair), so
@@ -19,6 +20,7 @@ it grows with the number of distinct groups, not with the number of rows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,9 @@ AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 # input size.
 SUMMARY_STATE_PARTITIONS = 8
 
+# Names the folders of a summary's versions.
+VERSION = "summary_version"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -115,15 +120,28 @@ def quarantine_rejected(
     return _append_files(rejected, rejected_path, checkpoint, trigger, query_name)
 
 
-def replace_table(path: str, file_format: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that replaces the table at ``path`` each batch."""
+def add_version(path: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that adds each result to ``path`` as a version of its own.
+
+    A version is one file, which appears when it is complete, and no version
+    is changed later, so readers always find a whole summary. Versions are
+    numbered by the time of writing. Old ones are kept until their folders
+    are removed from outside.
+    """
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.format(file_format).mode("overwrite").save(path)
+        batch.repartition(1).write.parquet(f"{path}/{VERSION}={time.time_ns() // 1000}")
 
     return write
 
 
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the summary that a stream maintains at ``path``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max(VERSION)).first()[0]
+    return versions.where(F.col(VERSION) == newest).drop(VERSION)
+
+
 def _start_with_partitions(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]) -> StreamingQuery:
     """Start a stream whose stateful shuffle uses ``partitions`` partitions.
 
@@ -151,7 +169,7 @@ def _maintain(
 ) -> StreamingQuery:
     writer = (
         summary.writeStream.outputMode("complete")
-        .foreachBatch(replace_table(table_path))
+        .foreachBatch(add_version(table_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
@@ -169,7 +187,7 @@ def maintain_department_summary(
     query_name: str | None = None,
     state_partitions: int = SUMMARY_STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Keep ``department_summary`` of all valid rows so far at ``table_path``."""
+    """Keep ``department_summary`` of all valid rows so far at ``table_path``, for ``read_summary``."""
     summary = department_summary(transform_records(arrivals, rules))
     return _maintain(summary, table_path, checkpoint, trigger, query_name, state_partitions)
 
@@ -183,7 +201,7 @@ def maintain_band_summary(
     query_name: str | None = None,
     state_partitions: int = SUMMARY_STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Keep ``band_summary`` of all valid rows so far at ``table_path``."""
+    """Keep ``band_summary`` of all valid rows so far at ``table_path``, for ``read_summary``."""
     summary = band_summary(transform_records(arrivals, rules))
     return _maintain(summary, table_path, checkpoint, trigger, query_name, state_partitions)
 
