@@ -26,8 +26,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and those without a letter."""
-    found = language.identify(docs, language.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    found = language.identify(docs, language.train(docs) or language.ANY_LANGUAGE)
+    return _without(docs, found.where(F.col("score") == 0))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ class LanguageModel:
     bias: np.ndarray
 
 
+#: For texts of which no language is known: each with a letter is of the one language "unknown".
+ANY_LANGUAGE = LanguageModel(["unknown"], np.zeros((1 << SLOT_BITS, 1), np.float32), np.zeros(1))
+
+
 def _presence(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """For each text, which n-gram slots occur in it, as 0 and 1."""
     texts = len(text_starts) - 1
