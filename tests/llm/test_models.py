@@ -74,6 +74,19 @@ def test_packing_puts_related_documents_together():
     assert [{int(d) % 2 for d, *_, s, _ in pieces if s == n} for n in (0, 1)] == [{0}, {1}]
 
 
+def test_packing_finds_related_documents_anywhere_in_the_corpus(spark):
+    # Made-up topics, each with words of its own; the documents of one lie far apart.
+    topics = [[f"{a}{b}{t}" for a in "bdfg" for b in "aeiou"] for t in ("lor", "mun", "pex", "qit")]
+    data = [(i, " ".join(topics[i % 4][j % 20] for j in range(i, i + 18))) for i in range(400)]
+    df = spark.createDataFrame(data, "doc_id long, text string").repartition(40)
+    pieces = packing.pack_documents(df, tokenizer_path(), end_id=1, size=256, shard_tokens=6000).collect()
+    topics_of: dict[int, set] = {}
+    for p in pieces:
+        topics_of.setdefault(p.sequence_id, set()).add(p.doc_id % 4)
+    assert len({p.sequence_id >> 36 for p in pieces}) > 1
+    assert sum(len(x) == 1 for x in topics_of.values()) >= 0.8 * len(topics_of)
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = lattice.load_pieces(tokenizer_path())
     score = {h: (o, s) for h, o, s in zip(pieces.hashes.tolist(), pieces.opens.tolist(), pieces.logs.tolist(), strict=True)}

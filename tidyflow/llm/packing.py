@@ -1,25 +1,33 @@
 """Training sequences of related documents: each window is filled with the seed's lexical neighbours.
 
-A task reads its share of the corpus in shards of a bounded number of tokens
-and indexes each: for every token id, the documents that hold it with their
-BM25 weights. The first unused document opens a window; its most telling
-tokens are looked up, and the unused documents with the highest scores follow
-until the window is full. The last one is cut there and opens the next
-window. What is left at the end of a shard is cut into sequences whose
-lengths are powers of two, which need no padding.
+Related documents are first brought together from the whole corpus. Each is
+placed by its tokens, the rare ones counting most, as a point of few
+dimensions, and a tree of cuts through a sample of the points deals all
+documents to shards of like content and of a bounded number of tokens. Even
+equal documents differ by a little chance, so that a large group is cut too.
+
+A task then indexes a shard: for every token id, the documents that hold it
+with their BM25 weights, which rest on the counts of the whole corpus. The
+first unused document opens a window; its most telling tokens are looked up,
+and the unused documents with the highest scores follow until the window is
+full. The last one is cut there and opens the next window. What is left at
+the end of a shard is cut into sequences whose lengths are powers of two,
+which need no padding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidyflow.llm.hashing import owners, steps
-from tidyflow.llm.tables import documents
+from tidyflow.llm.tables import documents, save
 from tidyflow.llm.tokens import IDS, encoder
 
 SEQUENCE_TOKENS = 2048
@@ -27,22 +35,146 @@ SHARD_TOKENS = 1 << 22
 #: The tokens of a seed, by BM25 weight, that are looked up.
 QUERY_TOKENS = 16
 K1, B = 1.2, 0.75
+#: Dimensions of the points that stand for documents when they are dealt to shards.
+DIMENSIONS = 64
+#: Sampled documents, about, for each shard that the cuts make.
+SAMPLE_PER_SHARD = 200
+#: How far chance moves a point; all points have length 1.
+CHANCE = 1e-3
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """The number of all documents and of their tokens, and for each token id the documents that hold it."""
+
+    documents: int
+    tokens: int
+    held_by: np.ndarray
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> Corpus:
+        held_by = np.zeros(1 + max((int(x.max()) for x in docs if len(x)), default=0), np.int64)
+        for x in docs:
+            held_by[x] += 1  # once for each distinct id
+        return cls(len(docs), sum(map(len, docs)), held_by)
+
+    @classmethod
+    def count(cls, tokens: DataFrame) -> Corpus:
+        """The counts of a saved table with ``length`` and ``ids``."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held_by = cls.of(_ids(batch)).held_by
+                used = np.flatnonzero(held_by)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held_by[used])], names=["token", "held_by"])
+
+        sizes = tokens.agg(F.count("length"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        found = tokens.select("ids").mapInArrow(count, "token long, held_by long").groupBy("token").agg(F.sum("held_by").alias("held_by"))
+        rows = found.collect()
+        held_by = np.zeros(1 + max((r["token"] for r in rows), default=0), np.int64)
+        for r in rows:
+            held_by[r["token"]] = r["held_by"]
+        return cls(*sizes, held_by)
+
+    @property
+    def idf(self) -> np.ndarray:
+        return np.log1p((self.documents - self.held_by + 0.5) / (self.held_by + 0.5))
+
+
+@dataclass(frozen=True)
+class Cut:
+    """A plane between the documents of the shards before ``middle`` and the others, which are cut further."""
+
+    direction: np.ndarray
+    limit: float
+    middle: int
+    sides: tuple[Cut | None, Cut | None]
+
+    @classmethod
+    def through(cls, points: np.ndarray, sizes: np.ndarray, shards: int, first: int = 0) -> Cut | None:
+        """Cuts across the widest spread of the points, so that each of the ``shards`` gets an equal part of ``sizes``."""
+        if shards < 2 or len(points) < 2:
+            return None
+        direction = np.linalg.eigh(np.cov(points.T))[1][:, -1]
+        along = points @ direction
+        order = np.argsort(along, kind="stable")
+        before = np.cumsum(sizes[order])
+        at = min(int(np.searchsorted(before, before[-1] * (shards // 2) / shards)), len(points) - 2)
+        low, high = order[: at + 1], order[at + 1 :]
+        middle = first + shards // 2
+        sides = cls.through(points[low], sizes[low], shards // 2, first), cls.through(points[high], sizes[high], shards - shards // 2, middle)
+        return cls(direction, float(along[order[at : at + 2]].mean()), middle, sides)
+
+    def deal(self, points: np.ndarray, first: int = 0) -> np.ndarray:
+        """The shard of each point."""
+        above = points @ self.direction > self.limit
+        out = np.where(above, self.middle, first)
+        for side, rows, start in zip(self.sides, (~above, above), (first, self.middle), strict=True):
+            if side and rows.any():
+                out[rows] = side.deal(points[rows], start)
+        return out
+
+
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), IDS) for x in batch.column("ids")]
+
+
+def _points(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+    """Each batch with its documents' ids and points: documents that share telling tokens lie near each other."""
+    axes = np.random.default_rng(1).standard_normal((len(idf), DIMENSIONS), np.float32)
+    weight = np.sqrt(idf).astype(np.float32)
+    for batch in batches:
+        docs = _ids(batch)
+        points = np.zeros((len(docs), DIMENSIONS + 1))
+        for point, x in zip(points, docs, strict=True):
+            own = np.unique(x)
+            point[:-1] = weight[own] @ axes[own]
+        points /= np.maximum(1e-9, np.linalg.norm(points, axis=1))[:, None]
+        points[:, -1] = CHANCE * batch.column("chance").to_numpy()
+        yield batch, docs, points
+
+
+def deal_to_shards(tokens: DataFrame, corpus: Corpus, shard_tokens: int) -> DataFrame:
+    """The saved documents with their ``shard``, the rows of each in one partition and in order.
+
+    Shards hold four fifths of ``shard_tokens`` on average, so that few exceed it.
+    """
+    shards, idf = max(1, -(-5 * corpus.tokens // (4 * shard_tokens))), corpus.idf
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, docs, points in _points(batches, idf):
+            raw = pa.array([p.tobytes() for p in points.astype(np.float32)], pa.binary())
+            yield pa.RecordBatch.from_arrays([raw, pa.array([len(x) for x in docs], pa.int64())], names=["point", "length"])
+
+    cut = None
+    if shards > 1:
+        share = SAMPLE_PER_SHARD * shards / corpus.documents
+        rows = tokens.where(F.rand(2) < share).mapInArrow(sample, "point binary, length long").collect()
+        points = np.frombuffer(b"".join(r["point"] for r in rows), np.float32).reshape(-1, DIMENSIONS + 1)
+        cut = Cut.through(points.astype(float), np.array([r["length"] for r in rows]), shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, points in _points(batches, idf):
+            yield batch.append_column("shard", pa.array(cut.deal(points), pa.int64()))
+
+    dealt = tokens.mapInArrow(deal, "doc_id long, length long, ids binary, chance double, shard long") if cut else tokens.withColumn("shard", F.lit(0).cast("long"))
+    # more partitions than shards, so that few share one
+    return dealt.repartition(4 * shards, "shard").sortWithinPartitions("shard", "doc_id", "chance")
+
+
 class Index:
-    """A BM25 inverted index over documents given as token ids."""
+    """A BM25 inverted index over some of a corpus's documents, given as token ids."""
 
-    def __init__(self, ids: np.ndarray, first: np.ndarray):
+    def __init__(self, ids: np.ndarray, first: np.ndarray, corpus: Corpus):
         n = len(first) - 1
         lengths = np.diff(first)
         pairs, counts = np.unique(ids.astype(np.int64) * n + owners(first), return_counts=True)
         token, doc = pairs // n, pairs % n
         heads = np.flatnonzero(np.diff(token, prepend=-1))
         held_by = np.diff(np.append(heads, len(token)))
-        idf = np.log1p((n - held_by + 0.5) / (held_by + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean()))
-        self._weight = np.repeat(idf, held_by) * counts * (K1 + 1) / (counts + norm[doc])
+        norm = K1 * (1 - B + B * lengths * corpus.documents / corpus.tokens)
+        self._weight = corpus.idf[token] * counts * (K1 + 1) / (counts + norm[doc])
         self._doc, self._heads = doc, np.append(heads, len(token))
         self._term = np.repeat(np.arange(len(heads)), held_by)
         self._by_doc = np.lexsort((-self._weight, doc))
@@ -59,11 +191,11 @@ class Index:
         return docs[np.lexsort((docs, -scores))]
 
 
-def pack_shard(ids: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """(document, start, length, sequence, offset) of each piece of one shard's documents."""
+def pack_shard(ids: np.ndarray, first: np.ndarray, size: int, corpus: Corpus | None = None) -> np.ndarray:
+    """(document, start, length, sequence, offset) of each piece of one shard's documents, which are all if no ``corpus`` is given."""
     lengths = np.diff(first).tolist()
     unused = np.ones(len(lengths), bool)
-    index = Index(ids, first)
+    index = Index(ids, first, corpus or Corpus.of(np.split(ids, first[1:-1])))
     pieces, sequence, room, following, next_doc = [], 0, size, iter(()), 0
     while True:
         doc = next((d for d in following if unused[d]), None)
@@ -116,6 +248,17 @@ def pack_documents(
     packed as often as they occur. An empty table gives an empty result.
     """
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in steps(batch, most=8 << 20):
+                found, first = encoder(tokenizer_path).encode(step.column("text"))
+                ids = np.insert(found, first[1:], IDS.type(end_id))
+                ends = first + np.arange(len(first))
+                raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(step), [None, pa.py_buffer(ends * IDS.itemsize), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [step.column("doc_id"), pa.array(np.diff(ends)), raw.cast(pa.binary())], names=["doc_id", "length", "ids"]
+                )
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() << 36
 
@@ -123,7 +266,7 @@ def pack_documents(
             nonlocal next_sequence
             first = np.cumsum([0, *map(len, ids)])
             joined = np.concatenate(ids)
-            doc, start, length, sequence, offset = pack_shard(joined, first, size).T
+            doc, start, length, sequence, offset = pack_shard(joined, first, size, corpus).T
             begin = first[doc] + start
             moved = joined[np.repeat(begin - np.cumsum(length) + length, length) + np.arange(len(joined))]
             places = np.append(0, np.cumsum(length) * IDS.itemsize)
@@ -138,18 +281,20 @@ def pack_documents(
                 names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
 
-        held, docs, ids = 0, [], []
+        held, docs, ids, last = 0, [], [], None
         for batch in batches:
-            for step in steps(batch, most=8 << 20):
-                found, first = encoder(tokenizer_path).encode(step.column("text"))
-                docs += step.column("doc_id").to_pylist()
-                ids += [np.append(x, IDS.type(end_id)) for x in np.split(found, first[1:-1])]
-                held += len(found) + len(step)
-                if held >= shard_tokens:
+            for doc, shard, own in zip(batch.column("doc_id").to_pylist(), batch.column("shard").to_pylist(), _ids(batch), strict=True):
+                if docs and (shard != last or held >= shard_tokens):
                     yield packed(docs, ids)
                     held, docs, ids = 0, [], []
+                docs.append(doc)
+                ids.append(own)
+                held, last = held + len(own), shard
         if docs:
             yield packed(docs, ids)
 
     texts = documents(df, id_col, text_col)
-    return texts.withColumn("doc_id", texts["doc_id"].cast("long")).mapInArrow(pack, PIECES)
+    encoded = texts.withColumn("doc_id", texts["doc_id"].cast("long")).mapInArrow(encode, "doc_id long, length long, ids binary")
+    tokens = save(encoded.withColumn("chance", F.rand(1)), "document-tokens")
+    corpus = Corpus.count(tokens)
+    return deal_to_shards(tokens, corpus, shard_tokens).select("doc_id", "ids", "shard").mapInArrow(pack, PIECES)
