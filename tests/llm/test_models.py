@@ -87,6 +87,22 @@ def test_packing_finds_related_documents_anywhere_in_the_corpus(spark):
     assert sum(len(x) == 1 for x in topics_of.values()) >= 0.8 * len(topics_of)
 
 
+def test_neighbours_are_ranked_by_all_tokens_of_the_seed():
+    chance = np.random.default_rng(5)
+    docs = [np.unique(chance.integers(0, 300, 60)).astype(IDS) for _ in range(200)]
+    corpus, unused = packing.Corpus.of(docs), np.ones(200, bool)
+    index = packing.Index(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), corpus)
+    for seed in range(0, 200, 3):
+        unused[seed] = False
+        scores = {}
+        for i in np.flatnonzero(unused).tolist():
+            norm = packing.K1 * (1 - packing.B + packing.B * len(docs[i]) * 200 / corpus.tokens)
+            scores[i] = corpus.idf[np.intersect1d(docs[seed], docs[i])].sum() * (packing.K1 + 1) / (1 + norm)
+        found = list(index.neighbours(seed, unused))
+        assert sorted(found) == [i for i, s in scores.items() if s > 0]
+        assert [scores[i] for i in found] == pytest.approx(sorted((s for s in scores.values() if s > 0), reverse=True))
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = lattice.load_pieces(tokenizer_path())
     score = {h: (o, s) for h, o, s in zip(pieces.hashes.tolist(), pieces.opens.tolist(), pieces.logs.tolist(), strict=True)}

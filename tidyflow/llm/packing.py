@@ -8,7 +8,7 @@ equal documents differ by a little chance, so that a large group is cut too.
 
 A task then indexes a shard: for every token id, the documents that hold it
 with their BM25 weights, which rest on the counts of the whole corpus. The
-first unused document opens a window; its most telling tokens are looked up,
+first unused document opens a window; all its distinct tokens are looked up,
 and the unused documents with the highest scores follow until the window is
 full. The last one is cut there and opens the next window. What is left at
 the end of a shard is cut into sequences whose lengths are powers of two,
@@ -32,8 +32,6 @@ from tidyflow.llm.tokens import IDS, encoder
 
 SEQUENCE_TOKENS = 2048
 SHARD_TOKENS = 1 << 22
-#: The tokens of a seed, by BM25 weight, that are looked up.
-QUERY_TOKENS = 16
 K1, B = 1.2, 0.75
 #: Dimensions of the points that stand for documents when they are dealt to shards.
 DIMENSIONS = 64
@@ -176,19 +174,33 @@ class Index:
         norm = K1 * (1 - B + B * lengths * corpus.documents / corpus.tokens)
         self._weight = corpus.idf[token] * counts * (K1 + 1) / (counts + norm[doc])
         self._doc, self._heads = doc, np.append(heads, len(token))
-        self._term = np.repeat(np.arange(len(heads)), held_by)
-        self._by_doc = np.lexsort((-self._weight, doc))
-        self._of_doc = np.searchsorted(doc[self._by_doc], np.arange(n + 1))
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share telling tokens with ``seed``, the best first."""
-        own = self._by_doc[self._of_doc[seed] : self._of_doc[seed + 1]][:QUERY_TOKENS]
-        spans = [slice(self._heads[t], self._heads[t + 1]) for t in self._term[own]]
-        docs = np.concatenate([self._doc[s] for s in spans])
-        free = unused[docs]
-        docs, slot = np.unique(docs[free], return_inverse=True)
-        scores = np.bincount(slot, np.concatenate([self._weight[s] for s in spans])[free], len(docs))
-        return docs[np.lexsort((docs, -scores))]
+        term = np.repeat(np.arange(len(heads)), held_by)
+        self._terms = term[np.argsort(doc, kind="stable")]
+        self._of_doc = np.concatenate(([0], np.cumsum(np.bincount(doc, minlength=n))))
+        self._documents = n
+
+    def _keep(self, unused: np.ndarray) -> None:
+        """Leave out the entries of used documents, which are never looked for again."""
+        kept = unused[self._doc]
+        self._heads = np.concatenate(([0], np.cumsum(kept)))[self._heads]
+        self._doc, self._weight = self._doc[kept], self._weight[kept]
+        self._documents = int(unused.sum())
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share tokens with ``seed``, the best by all of its distinct tokens first."""
+        if 4 * np.count_nonzero(unused) < 3 * self._documents:
+            self._keep(unused)
+        own = self._terms[self._of_doc[seed] : self._of_doc[seed + 1]]
+        spans = [slice(a, b) for a, b in zip(self._heads[own].tolist(), self._heads[own + 1].tolist(), strict=True)]
+        scores = np.bincount(
+            np.concatenate([self._doc[s] for s in spans]), np.concatenate([self._weight[s] for s in spans]), len(unused)
+        )
+        docs, most = np.flatnonzero((scores > 0) & unused), 64
+        while len(docs):  # a window takes few of them, so only the best are sorted at first
+            own = scores[docs]
+            best = own >= np.partition(own, -most)[-most] if most < len(docs) else np.ones(len(docs), bool)
+            yield from docs[best][np.argsort(-own[best], kind="stable")].tolist()
+            docs, most = docs[~best], 8 * most
 
 
 def pack_shard(ids: np.ndarray, first: np.ndarray, size: int, corpus: Corpus | None = None) -> np.ndarray:
@@ -214,7 +226,7 @@ def pack_shard(ids: np.ndarray, first: np.ndarray, size: int, corpus: Corpus | N
             if not room:
                 sequence, room, opens = sequence + 1, size, True
         if opens and room < size:
-            following = iter(index.neighbours(doc, unused).tolist())
+            following = index.neighbours(doc, unused)
         elif room == size:
             following = iter(())
     return np.array(_cut_rest(pieces, sequence, size - room), np.int64).reshape(-1, 5)
