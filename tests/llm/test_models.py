@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -107,13 +108,14 @@ def test_word_probability_sums_over_all_segmentations():
     pieces = lattice.load_pieces(tokenizer_path())
     score = {h: (o, s) for h, o, s in zip(pieces.hashes.tolist(), pieces.opens.tolist(), pieces.logs.tolist(), strict=True)}
 
+    @cache
     def total(word: bytes, opens: bool = True) -> float:
         if not word and not opens:
             return math.exp(pieces.stop)
-        found = ((i, int(lattice._hashes(np.frombuffer(word[:i], np.uint8)[None])[-1][0])) for i in range(1, min(12, len(word)) + 1))
+        found = ((i, int(lattice._hashes(np.frombuffer(word[:i], np.uint8)[None])[-1][0])) for i in range(1, len(word) + 1))
         return sum(math.exp(score[h][1]) * total(word[i:], False) for i, h in found if h in score and score[h][0] == opens)
 
-    words = ["the", "kalomi", "é", "aaaa"]
+    words = ["the", "kalomi", "é", "aaaa", "international", "administrations"]
     for numbers, found in lattice._lattices(pa.array(words), pieces):
         for i, log in zip(numbers, found.log_probability, strict=True):
             assert log == pytest.approx(math.log(total(b" " + words[i].encode())))

@@ -35,7 +35,6 @@ FREQUENT_WORDS = 200_000
 FITTING_ROUNDS = 3
 #: Labels of a smaller share of the documents have no class of their own.
 LEAST_CLASS_SHARE = 0.01
-LONGEST_PIECE = 12
 WORDS_AT_ONCE = 100_000
 SMOOTHING = 0.1
 
@@ -46,19 +45,21 @@ class Pieces:
 
     A word is one piece that ``opens`` (it has the space) and any number of
     others; after each piece it stops with probability exp(``stop``).
+    ``lengths`` are those that occur among the pieces, in bytes, ascending.
     """
 
     hashes: np.ndarray
     opens: np.ndarray
     logs: np.ndarray
     stop: float
+    lengths: np.ndarray
 
     @classmethod
-    def weighted(cls, hashes: np.ndarray, opens: np.ndarray, weights: np.ndarray) -> Pieces:
+    def weighted(cls, hashes: np.ndarray, opens: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> Pieces:
         """Probabilities in proportion to the weights, which are counts of pieces in words."""
         first, other = weights[opens].sum(), weights[~opens].sum()
         logs = np.log(weights / np.where(opens, first, first + other))
-        return cls(hashes, opens, logs, float(np.log(first / (first + other))))
+        return cls(hashes, opens, logs, float(np.log(first / (first + other))), lengths)
 
 
 def _hashes(texts: np.ndarray) -> list[np.ndarray]:
@@ -76,15 +77,15 @@ def load_pieces(tokenizer_path: str) -> Pieces:
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     as_byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    found: dict[int, tuple[bool, float]] = {}
+    found: dict[int, tuple[bool, float, int]] = {}
     for piece, rank in vocabulary.items():
         raw = bytes(as_byte.get(c, 0) for c in piece)
         inner = raw[1:] if raw[:1] == b" " else raw
-        if len(raw) <= LONGEST_PIECE and raw == raw.lower() and len(inner.split()) == bool(inner) and inner == inner.strip():
-            found[int(_hashes(np.frombuffer(raw, np.uint8)[None])[-1][0])] = (raw[:1] == b" ", 1 / (rank + 10))
+        if raw and raw == raw.lower() and len(inner.split()) == bool(inner) and inner == inner.strip():
+            found[int(_hashes(np.frombuffer(raw, np.uint8)[None])[-1][0])] = (raw[:1] == b" ", 1 / (rank + 10), len(raw))
     hashes = np.array(sorted(found), np.uint64)
-    opens, weights = zip(*(found[h] for h in hashes.tolist()), strict=True)
-    return Pieces.weighted(hashes, np.array(opens), np.array(weights))
+    opens, weights, lengths = zip(*(found[h] for h in hashes.tolist()), strict=True)
+    return Pieces.weighted(hashes, np.array(opens), np.array(weights), np.unique(lengths))
 
 
 class Lattice:
@@ -92,12 +93,12 @@ class Lattice:
 
     def __init__(self, words: np.ndarray, pieces: Pieces):
         self.length, self.stop = words.shape[1], pieces.stop
-        prefix, power = _hashes(words), np.cumprod(np.full(LONGEST_PIECE, MULTIPLIER))
+        prefix, power = _hashes(words), np.cumprod(np.full(self.length, MULTIPLIER))
         self.arcs: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[]]
         self.forward = [np.zeros(len(words))]
         for end in range(1, self.length + 1):
             arcs, total = [], np.full(len(words), -np.inf)
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            for start in (end - pieces.lengths[pieces.lengths <= end]).tolist():
                 h = prefix[end] - prefix[start] * power[end - start - 1]
                 at = np.minimum(np.searchsorted(pieces.hashes, h), len(pieces.hashes) - 1)
                 is_piece = (pieces.hashes[at] == h) & (pieces.opens[at] == (start == 0))
@@ -195,7 +196,7 @@ def fit_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
     counts = np.full(len(pieces.hashes), SMOOTHING)
     for row in expected.collect():
         counts[row["piece"]] += row["count"]
-    return Pieces.weighted(pieces.hashes, pieces.opens, counts)
+    return Pieces.weighted(pieces.hashes, pieces.opens, counts, pieces.lengths)
 
 
 @dataclass(frozen=True)
