@@ -157,6 +157,16 @@ def test_private_data_in_plain_form_and_by_votes(spark):
     }
 
 
+def test_credentials_without_a_digit_are_judged(spark):
+    # Made-up passwords and keys.
+    texts = ["password=CorrectHorse", 'Secret: "open-sesame", he said', "The key to it: patience", "One keyword of many"]
+    found = [[t[a:b] for _, a, b, *_ in private_data.candidates(t, [])] for t in texts]
+    assert found == [["CorrectHorse"], ["open-sesame"], [], []]
+    df = spark.createDataFrame([(1, texts[0]), (2, texts[3])], "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in private_data.find_private_data(df).collect()}
+    assert got == {1: [("secret", 9, 21)], 2: []}
+
+
 def test_benchmark_windows_in_documents(spark):
     item = prose(50, 14)
     items = spark.createDataFrame([(1, item), (2, "Short one!"), (3, None), (4, " ... ")], "item_id long, text string")

@@ -30,9 +30,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-MARK = re.compile(r"[0-9@]|[\[(](?:at|AT)[\])]")
+MARK = re.compile(r"[0-9@]|[\[(](?:at|AT)[\])]|(?:password|passwd|pwd|token|secret|key|auth|credential)s?[\"']?\s?[=:]", re.I)
 
 SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+=*")
+#: A credential of any signs, which a telling word and an assignment sign announce.
+ASSIGNED_SECRET = re.compile(
+    r"(?:password|passwd|pwd|token|secret|key|auth|credential)s?[\"']?\s?[=:]\s?[\"']?([^\s\"'<>,;]{3,}[^\s\"'<>,;.!?)])", re.I
+)
 LOCAL_PHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 HIDDEN_EMAIL = re.compile(
     r"(?<![A-Za-z0-9])[A-Za-z0-9]{1,64} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,63}(?: ?[\[(](?:dot|DOT)[\])] ?|\.)[A-Za-z]{2,24}"
@@ -96,16 +100,17 @@ def candidates(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str,
     """(kind, start, end, votes, features) of further strings that may be private, apart from ``plain`` and each other."""
     taken = sorted((s, e) for _, s, e in plain)
     found = []
-    for kind, pattern in (("email", HIDDEN_EMAIL), ("phone", LOCAL_PHONE), ("secret", SECRET)):
+    for kind, pattern in (("email", HIDDEN_EMAIL), ("phone", LOCAL_PHONE), ("secret", SECRET), ("secret", ASSIGNED_SECRET)):
         new = []
         at = 0
         for m in pattern.finditer(text):
-            while at < len(taken) and taken[at][1] <= m.start():
+            start, end = m.span(m.lastindex or 0)
+            while at < len(taken) and taken[at][1] <= start:
                 at += 1
-            if at == len(taken) or taken[at][0] >= m.end():
-                votes = _votes(text, kind, *m.span())
-                found.append((kind, *m.span(), "".join(map(str, votes)), _features(kind, m[0], votes)))
-                new.append(m.span())
+            if at == len(taken) or taken[at][0] >= end:
+                votes = _votes(text, kind, start, end)
+                found.append((kind, start, end, "".join(map(str, votes)), _features(kind, text[start:end], votes)))
+                new.append((start, end))
         taken = sorted(taken + new)
     return found
 
