@@ -19,34 +19,52 @@ from tidyflow.llm.tokens import default_tokenizer_path
 END_OF_TEXT = 1
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in ``dropped``."""
-    return docs.join(narrow_lookup(save(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, in the order of their ids, null last.
+
+    Ids that are all there and unique are the keys. Otherwise rows are
+    numbered and saved, so that a row keeps its number.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(1))  # chance spreads rows of one id over the tasks
+    return save(ordered.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose key is a ``doc_id`` in ``dropped``, and without the keys."""
+    keys = save(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped")
+    return keyed.join(narrow_lookup(keys), ROW, "left_anti").select(*(c for c in keyed.columns if c != ROW))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and those without a letter."""
-    found = language.identify(docs, language.train(docs) or language.ANY_LANGUAGE)
-    return _without(docs, found.where(F.col("score") == 0))
+    keyed = _keyed(docs)
+    found = language.identify(keyed, language.train(keyed, id_col=ROW) or language.ANY_LANGUAGE, id_col=ROW)
+    return _without(keyed, found.where(F.col("score") == 0))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with the same text up to white space, keep that with the smallest id."""
-    copies = save(naming.exact_duplicates(docs).where(~F.col("kept")), "exact-copies")
-    again = copies.where(F.col("doc_id") == F.col("keep_id")).select("doc_id").distinct()  # rows that share an id and a text
-    once = docs.join(narrow_lookup(save(again, "repeated-rows")), "doc_id", "left_semi").select(*docs.columns)
-    return _without(docs, copies).unionByName(once.dropDuplicates(["doc_id"]))
+    keyed = _keyed(docs)
+    return _without(keyed, naming.exact_duplicates(keyed, id_col=ROW).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents linked by 80 % similarity in five-word shingles, keep that with the smallest id."""
-    return _without(docs, similar.link_similar(docs).where(F.col("doc_id") != F.col("component_id")))
+    keyed = _keyed(docs)
+    return _without(keyed, similar.link_similar(keyed, id_col=ROW).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    keyed = _keyed(docs)
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, contamination.benchmark_hits(docs, benchmark).where(F.size("hit_words") > 0))
+    return _without(keyed, contamination.benchmark_hits(keyed, benchmark, id_col=ROW).where(F.size("hit_words") > 0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 import corpus_pipeline
 
+from corpus_rows import prose
+
 
 @pytest.mark.parametrize("label", [None, "und", "aa"])
 def test_texts_with_a_letter_stay_whatever_their_labels(spark, label):
@@ -13,3 +15,20 @@ def test_texts_with_a_letter_stay_whatever_their_labels(spark, label):
     docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4] and kept.columns == docs.columns
+
+
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark, scratch):
+    item = prose(50, 12)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def kept(stage, data):
+        docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, scratch).collect()), key=str)
+
+    good, other = "some words", "further words"
+    mixed = [(None, good, None), (None, "12", None), (1, other, None), (1, "!?", None)]
+    assert kept(corpus_pipeline.keep_known_languages, mixed) == [(1, other), (None, good)]
+    copies = [(None, good, None), (None, good, None), (2, good, None), (2, other, None), (None, other, None)]
+    assert kept(corpus_pipeline.drop_exact_copies, copies) == [(2, other), (2, good)]
+    leaks = [(None, good, None), (None, f"x {item}", None), (3, item, None), (3, other, None)]
+    assert kept(corpus_pipeline.drop_benchmark_passages, leaks) == [(3, other), (None, good)]
