@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, language, lattice, naming, packing, passages, private_data, similar, substrings, wavelet
+from tidyflow.llm import (
+    contamination,
+    filter_audit,
+    language,
+    lattice,
+    naming,
+    near_vectors,
+    packing,
+    passages,
+    private_data,
+    similar,
+    substrings,
+    wavelet,
+)
 from tidyflow.llm.tables import bucket_of, read_documents
 from tidyflow.llm.tokens import default_tokenizer_path
 from tidyflow.sources.workspace import run_folder
@@ -91,3 +104,13 @@ def repeated_strings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 200-byte strings that occur elsewhere too: bytes, removed bytes and runs, digest of the rest."""
     kept = substrings.remove_repeated_strings(read_documents(spark, tables_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, at each step of all their orders."""
+    return filter_audit.audit_text_filters(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def near_vectors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with the number of its near copies and the smallest id that these reach."""
+    return near_vectors.link_near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
