@@ -32,6 +32,8 @@ SHORT = 16
 TILE_WORDS = 1 << 16
 #: No text is shorter than its bytes divided by two, in words.
 BYTES_PER_WORD = 2
+#: Bytes of word hashes that are searched at a time.
+TILE_BYTES = 1 << 21
 TILE = "doc_id long, text_hash long, low long, high long, begin long, core_begin long, core_end long, n_words long, words binary"
 FRAGMENT = "doc_id long, text_hash long, period long, first long, last long"
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
@@ -152,40 +154,37 @@ def fragments(tiles: Tiles) -> tuple[np.ndarray, ...]:
     return tile, period, start + shift, end + shift
 
 
-def _cut_texts(texts: DataFrame, tile_words: int) -> DataFrame:
-    def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in TILE.split(", ")]
-        for batch in batches:
-            for step in steps(batch):
-                words = Words(step.column("text"))
-                ids, text_hashes = step.column("doc_id").to_pylist(), step.column("text_hash").to_pylist()
-                rows = []
-                for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
-                    for low, high, begin, core_begin, core_end, end in cut(b - a, tile_words):
-                        raw = words.hashes[a + begin : a + end].tobytes()
-                        rows.append((ids[i], text_hashes[i], low, high, begin, core_begin, core_end, b - a, raw))
-                        if len(raw) * len(rows) > 1 << 25:  # a long text has many tiles
-                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
-                            rows = []
-                if rows:
-                    kinds = [*[pa.int64()] * 8, pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-    return texts.mapInArrow(tiled, TILE)
-
-
-def _search(tiles: DataFrame) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for step in steps(batch, "words", 1 << 22):
-                columns = [step.column(c).to_numpy() for c in ("low", "high", "begin", "core_begin", "core_end", "n_words")]
-                low, high, begin, core_begin, core_end, n_words = columns
-                words = [np.frombuffer(x.as_buffer(), np.uint64) for x in step.column("words")]
-                tile, *found = fragments(Tiles(words, low, high, begin, (core_begin, core_end), n_words))
-                keys = [step.column(c).take(pa.array(tile)) for c in ("doc_id", "text_hash")]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, found)], names=[c.split()[0] for c in FRAGMENT.split(", ")])
-
-    return tiles.mapInArrow(search, FRAGMENT)
+def _tiled(batches: Iterator[pa.RecordBatch], tile_words: int) -> Iterator[pa.RecordBatch]:
+    """The tiles of all texts, one row each."""
+    names = [c.split()[0] for c in TILE.split(", ")]
+    kinds = [*[pa.int64()] * (len(names) - 1), pa.binary()]
+    for batch in batches:
+        for step in steps(batch, most=1 << 20):
+            words = Words(step.column("text"))
+            ids, text_hashes = step.column("doc_id").to_pylist(), step.column("text_hash").to_pylist()
+            rows, held = [], 0
+            for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
+                for low, high, begin, core_begin, core_end, end in cut(b - a, tile_words):
+                    raw = words.hashes[a + begin : a + end].tobytes()
+                    rows.append((ids[i], text_hashes[i], low, high, begin, core_begin, core_end, b - a, raw))
+                    held += len(raw)
+                    if held > TILE_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+                        rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+
+def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fragments of runs in all tiles."""
+    for batch in batches:
+        for step in steps(batch, "words", TILE_BYTES):
+            columns = [step.column(c).to_numpy() for c in ("low", "high", "begin", "core_begin", "core_end", "n_words")]
+            low, high, begin, core_begin, core_end, n_words = columns
+            words = [np.frombuffer(x.as_buffer(), np.uint64) for x in step.column("words")]
+            tile, *found = fragments(Tiles(words, low, high, begin, (core_begin, core_end), n_words))
+            keys = [step.column(c).take(pa.array(tile)) for c in ("doc_id", "text_hash")]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, found)], names=[c.split()[0] for c in FRAGMENT.split(", ")])
 
 
 def stitch(parts: DataFrame) -> DataFrame:
@@ -219,15 +218,17 @@ def collapse_runs(df: DataFrame, tile_words: int = TILE_WORDS, id_col: str = "do
     texts = df.select(df[id_col].cast("long").alias("doc_id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     long = F.octet_length("text") > BYTES_PER_WORD * tile_words
-    spread = _cut_texts(texts.where(long), tile_words).repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    runs = save(stitch(_search(_cut_texts(texts.where(~long), tile_words)).unionByName(_search(spread))), "runs")
+    tiles = texts.where(long).mapInArrow(lambda batches: _tiled(batches, tile_words), TILE)
+    tiles = tiles.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    near = texts.where(~long).mapInArrow(lambda batches: _searched(_tiled(batches, tile_words)), FRAGMENT)
+    runs = save(stitch(near.unionByName(tiles.mapInArrow(_searched, FRAGMENT))), "runs")
     listed = runs.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
     listed = listed.withColumnsRenamed({"doc_id": "run_id", "text_hash": "run_hash"})
     if runs.count() <= BROADCAST_ROWS:
         listed = F.broadcast(listed)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (step for whole in batches for step in steps(whole)):
             kept = []
             for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
                 words = text.as_py().encode().split()
