@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tidyflow.operators.lines import csv_malformed_lines, json_corrupt_lines
-from tidyflow.sources.readers import read_json
+from tidyflow.sources.readers import SourceSpec, count_rows, read_json
 
 from row_sets import tables
 
@@ -68,23 +70,39 @@ def test_json_corrupt_lines_are_those_the_reader_marks(spark, scratch):
     assert all(set(r.asDict()) == {"file_name", "line_no", "line"} for r in found)
 
 
-def test_json_corrupt_lines_on_made_up_lines(spark):
-    # Made-up feed lines, some deliberately broken.
-    lines = [
-        ("f", 1, '{"a": 1}'),
-        ("f", 2, "{'a': 'single'}"),
-        ("f", 3, '{"a": "cut'),
-        ("f", 4, '{"a": 1'),
-        ("f", 5, "not json"),
-        ("f", 6, '  {"a": {"b": [1, 2]}}  '),
-        ("f", 7, '"just a string"'),
-    ]
-    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
-    assert sorted(r.line_no for r in json_corrupt_lines(df).collect()) == [3, 4, 5, 7]
+# Made-up feed lines that are one JSON object each, and others that are not, many of them broken on purpose.
+GOOD_LINES = [
+    '{"a": 1}', "{'a': 'single'}", '  {"a": {"b": [1, 2]}}  ', "{}", '{"a": null}', '{"a": "] x"}', '{"a": 65000.50}', '{"a": "\\u00e9"}', '\t{"b": "x", "a": "1.50"}',
+]
+BAD_LINES = [
+    '{"a": "cut', '{"a": 1', "not json", '"just a string"', "5", "null", "[]", '[{"a": 1}]', '[{"a": 1}, {"a": 2}]', '{"a": 1} tail', '{"a": 1}{"b": 2}',
+    '{"a": 1}, {"a": 2}', '{"a": 1}] x', '{"a": NaN}', '{"a": -Infinity}', '{"a": 1,}', "   ", "\t", '{"a": 01}', "{a: 1}",
+]
 
 
-def test_json_lines_the_object_rule_and_the_reader_disagree_on(spark):
-    # Made-up lines: trailing text after an object, and an array of objects.
-    lines = [("f", 1, '{"a": 1} trailing'), ("f", 2, '[{"a": 1}, {"a": 2}]')]
+def test_json_corrupt_lines_are_those_that_are_not_one_object(spark):
+    lines = [("f", i, line) for i, line in enumerate([*GOOD_LINES, "", *BAD_LINES])]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
-    assert [r.line_no for r in json_corrupt_lines(df).collect()] == [2]
+    assert [r.line for r in json_corrupt_lines(df).orderBy("line_no").collect()] == BAD_LINES
+
+
+def test_json_reader_gives_one_row_per_line(spark, scratch):
+    with open(f"{scratch}/feed.json", "w") as out:
+        out.write("\n".join([*GOOD_LINES, "", *BAD_LINES, ""]))
+    read = read_json(spark, f"{scratch}/feed.json")
+    rows = read.collect()
+    assert len(rows) == len(GOOD_LINES) + len(BAD_LINES)
+    assert [r.corrupt_record for r in rows if r.corrupt_record is not None] == BAD_LINES
+    assert all(r.a is None and r.b is None for r in rows if r.corrupt_record is not None)
+    # numbers keep their spelling in a text column
+    assert [r.a for r in rows[: len(GOOD_LINES)]] == ["1", "single", '{"b":[1,2]}', None, None, "] x", "65000.50", "é", "1.50"]
+    assert read_json(spark, f"{scratch}/feed.json", {"mode": "DROPMALFORMED"}).count() == len(GOOD_LINES)
+    assert count_rows(spark, SourceSpec(f"{scratch}/feed.json", "json")) == len(rows)
+    with pytest.raises(Exception, match="not one JSON object"):
+        read_json(spark, f"{scratch}/feed.json", {"mode": "FAILFAST"}).collect()
+
+
+def test_json_reader_with_a_schema(spark, scratch):
+    with open(f"{scratch}/feed.json", "w") as out:
+        out.write('{"a": 7, "b": "x"}\n{"a": "seven"}\n{"a": 1')
+    assert [tuple(r) for r in read_json(spark, f"{scratch}/feed.json", schema="b string, a int").collect()] == [("x", 7), (None, None), (None, None)]

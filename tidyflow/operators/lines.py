@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyflow.sources.json_lines import is_one_object, parsed_line
+
 # A double-quoted span: from a quote to the next quote, or to the end of
 # the line when the closing quote is missing.
 QUOTED_SPAN = r'"[^"]*("|$)'
@@ -33,23 +35,11 @@ def csv_malformed_lines(lines: DataFrame, expected_fields: int = EXPECTED_FIELDS
 
 
 def json_corrupt_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not one JSON object, as Spark's JSON reader reads them.
-
-    Uses the same parser and options as the file reader (permissive mode,
-    single quotes allowed). The schema holds only the corrupt-record column:
-    the parser still tokenises every key and value, so any syntax error,
-    truncation or non-object value (an array included) marks the line,
-    while type conversion is skipped. As in the file reader, text after a
-    complete object is not looked at.
+    """Lines that are neither empty nor exactly one JSON object, as ``read_json`` judges them.
+
+    So a line cut short is listed, and also an array, a bare value, spaces, an
+    object with more text behind it, and one that holds NaN. Single quotes are
+    accepted.
     """
-    parsed = F.from_json(
-        F.col("line"),
-        "corrupt_record string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_record", "allowSingleQuotes": "true"},
-    )
-    return (
-        lines.where(F.trim(F.col("line"), F.lit(" \t\r\n")) != "")
-        .withColumn("parsed", parsed)
-        .where(F.col("parsed.corrupt_record").isNotNull() | F.col("parsed").isNull())
-        .select("file_name", "line_no", "line")
-    )
+    parsed = lines.where(F.col("line") != "").withColumn("parsed", parsed_line(F.col("line")))
+    return parsed.where(~is_one_object(F.col("parsed"))).select("file_name", "line_no", "line")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidyflow.sources import json_lines
 from tidyflow.sources.formats import Format, resolve_format
 
 # Options of the CSV reader unless the caller overrides them.
@@ -76,20 +77,58 @@ def read_csv(
     return df
 
 
+def _read_json_files(spark: SparkSession, paths: list[str], options: Mapping[str, str], schema: StructType | str | None) -> DataFrame:
+    """Spark's own JSON reader; a bad record fills the corrupt-record column alone."""
+    df = _reader(spark, options, schema).json(paths)
+    corrupt = options["columnNameOfCorruptRecord"]
+    if corrupt not in df.columns:
+        return df
+    # the parser keeps the values that it read before the fault
+    return df.select(*(F.col(c) if c == corrupt else F.when(F.col(corrupt).isNull(), F.col(c)).alias(c) for c in df.columns))
+
+
 def read_json(
     spark: SparkSession,
     path: str | Sequence[str],
     options: Mapping[str, str] | None = None,
     schema: StructType | str | None = None,
 ) -> DataFrame:
-    """JSON-lines files, one object per line; a bad line fills ``corrupt_record`` alone."""
+    """JSON-lines files: one row per line that isn't empty.
+
+    A line that is not exactly one JSON object fills ``corrupt_record`` alone,
+    be it cut short, an array, a blank line or an object with more text behind
+    it. With a schema, that column is there only if the schema names it, and a
+    value that doesn't fit its type is NULL. ``{"mode": "DROPMALFORMED"}``
+    drops such lines and ``"FAILFAST"`` stops at the first. Records that span
+    lines (``multiLine``) and other encodings are left to Spark's own reader,
+    which is less strict.
+    """
     merged = {**JSON_DEFAULTS, **(options or {})}
-    df = _reader(spark, merged, schema).json(_paths(path))
-    corrupt = merged["columnNameOfCorruptRecord"]
-    if corrupt not in df.columns:
-        return df
-    # the parser keeps the values that it read before the fault
-    return df.select(*(F.col(c) if c == corrupt else F.when(F.col(corrupt).isNull(), F.col(c)).alias(c) for c in df.columns))
+    named = {k.lower(): str(v) for k, v in merged.items()}
+    if named.get("multiline", "").lower() == "true" or "encoding" in named or "charset" in named:
+        return _read_json_files(spark, _paths(path), merged, schema)
+    corrupt, mode = merged["columnNameOfCorruptRecord"], named.get("mode", "PERMISSIVE").upper()
+    if schema is None:
+        found = _reader(spark, {**merged, "mode": "PERMISSIVE"}, None).json(_paths(path)).schema
+        schema = StructType([f for f in found if f.name != corrupt]).add(corrupt, "string")
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    lines = _reader(spark, merged, None).text(_paths(path))
+    folders = [c for c in lines.columns if c != "value"]  # partition columns of the path
+    fields = StructType([f for f in schema if f.name not in (corrupt, *folders)])
+    parser = {k: str(v) for k, v in merged.items() if k.lower() != "mode"}
+    lines = lines.where(F.col("value") != "").withColumn("parsed", json_lines.parsed_line(F.col("value"), fields, parser))
+    good, line = json_lines.is_one_object(F.col("parsed")), F.col("value")
+    if mode == "FAILFAST":
+        good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit("not one JSON object: "), line)).cast("boolean"))
+    record = F.when(good, F.struct(*json_lines.object_fields(line, F.col("parsed"), fields))) if fields.fields else F.lit(None)
+    # an exploded row is computed once, whatever is filtered or selected from it later
+    rows = lines.select(*folders, F.explode(F.array(F.struct(good.alias("good"), record.alias("record"), F.when(~good, line).alias("line")))).alias("row"))
+    if mode == "DROPMALFORMED":
+        rows = rows.where("row.good")
+    columns = {f.name: F.col("row.record").getField(f.name) for f in fields} | {corrupt: F.col("row.line")} | {c: F.col(c) for c in folders}
+    names = [f.name for f in schema] + [c for c in folders if c not in schema.names]
+    return rows.select(*(columns[name].alias(name) for name in names))
 
 
 def read_parquet(
@@ -128,8 +167,8 @@ def count_rows(spark: SparkSession, spec: SourceSpec) -> int:
 
     A permissive CSV or JSON reader yields one row per non-blank record
     whatever the column types, so when no schema is given the count skips
-    the inference pass: CSV is read untyped and JSON with a one-field
-    schema. Readers that drop malformed records keep their full schema,
+    the inference pass: CSV is read untyped, and JSON lines are counted
+    as text. Readers that drop malformed records keep their full schema,
     since types then decide which rows survive.
     """
     fmt = spec.resolved_format()
@@ -138,4 +177,4 @@ def count_rows(spark: SparkSession, spec: SourceSpec) -> int:
         return read_table(spark, spec).count()
     if fmt == "csv":
         return read_csv(spark, spec.path, {**spec.options, "inferSchema": "false"}).count()
-    return read_json(spark, spec.path, spec.options, schema="record_probe string").count()
+    return read_json(spark, spec.path, spec.options, schema=f"{CORRUPT_RECORD} string").count()
