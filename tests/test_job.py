@@ -213,3 +213,39 @@ def test_a_text_age_column_does_not_fail_the_job(spark, scratch):
     assert (report.rows_read, report.rows_valid) == (3, 1)
     detail = read_parquet(spark, spec.detail.path)
     assert dict(detail.dtypes)["age"] == "int" and [r.name for r in detail.collect()] == ["ADA"]
+
+
+def test_a_text_source_is_parsed_once(spark, scratch):
+    rows = [f"person {i},40,p{i}@example.org,5000,A,2020-01-01" for i in range(9)]
+    header = "name,age,email,salary,department,hire_date"
+    with open(f"{scratch}/source.csv", "w") as out:
+        out.write("\n".join([header, *rows, "young,3,y@example.org,5000,A,"]))
+    spec = default_job(f"{scratch}/source.csv", f"{scratch}/out")
+
+    def empty_the_source(name, _target):
+        if name == "detail":  # the summaries don't need it any more
+            with open(f"{scratch}/source.csv", "w") as out:
+                out.write(header)
+
+    report = run_job(spark, spec, after_write=empty_the_source)
+    assert (report.rows_read, report.rows_valid, report.rows_kept) == (10, 9, 9)
+    assert [r.employee_count for r in read_parquet(spark, spec.department_summary.path).collect()] == [9]
+
+
+@pytest.mark.parametrize("reuse", ["detail", "rescan", "cache"])
+def test_distinct_run_counts_each_record_once(spark, scratch, reuse):
+    # Made-up records: spellings that clean to one value, NULL with NULL and NaN with NaN, and near misses.
+    rows = [
+        ("ann", 30, "a@b", "$65,000", "A", None, 1), (" ann ", 30, "a @b", "65000", "A", None, 2), ("ann", 30, "A@b", "65000", "A", None, 2),
+        ("bob", 30, "b@b", "NaN", None, None, 1), ("BOB", 30, "b@b", "nan", None, None, 3), ("bob", 30, "b@b", "NaN", "", None, 3),
+        ("cy", 3, "c@b", "65000", "A", None, 1), ("cy", 3, "c@b", "65000", "A", None, 1),
+    ]
+    spark.createDataFrame(rows, EXTRACT).write.parquet(f"{scratch}/source")
+    spec = default_job(f"{scratch}/source", f"{scratch}/out", "parquet", distinct=True)
+    report = run_job(spark, spec, reuse=reuse)
+    assert (report.rows_read, report.rows_valid, report.rows_kept) == (8, 6, 4)
+    detail = read_parquet(spark, spec.detail.path)
+    assert sorted((r.name, r.email, r.department) for r in detail.where("department is not null").collect()) == [("ANN", "A@b", "A"), ("ANN", "a@b", "A"), ("BOB", "b@b", "")]
+    assert detail.count() == 4
+    depts = read_parquet(spark, spec.department_summary.path)
+    assert multiset(depts.collect()) == multiset(summaries.department_summary(detail).collect())

@@ -11,15 +11,19 @@ from tidyflow.plans import queries, sql
 
 from row_sets import multiset, tables
 
-TABLE_NAMES = ("employees", "etl_runs", "employee_csv_lines", "employee_json_lines")
+TABLE_NAMES = ("employees", "etl_runs", "employee_csv_lines", "employee_json_lines", "employee_changes")
 
 # Reference queries named for what they compute rather than for their job.
 JOB_OF = {
     "department_summary_per_batch": "employee_etl_append_batches",
     "transform_records_unstamped": "transform_records",
     "transform_custom_rules_unstamped": "transform_custom_rules",
+    "employee_etl_deduplicated_unstamped": "employee_etl_deduplicated",
 }
 
+# Queries that only serve others.
+PARTS = ("employee_timeline",)
+
 # Columns a job returns that no reference query can state: the run's clock.
 UNSTATED = ("processed_at",)
 
@@ -46,7 +50,7 @@ def scale(request):
     con.close()
 
 
-@pytest.mark.parametrize("name", sql.names())
+@pytest.mark.parametrize("name", [n for n in sql.names() if n not in PARTS])
 def test_job_matches_reference_sql(spark, scale, name):
     folder, con = scale
     result = job(name)(spark, folder)

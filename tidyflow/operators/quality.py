@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,3 +141,26 @@ def department_variants(df: DataFrame) -> DataFrame:
     )
     per_form = Window.partitionBy("normalized")
     return spellings.withColumn("spellings", F.count(F.lit(1)).over(per_form)).where(F.col("spellings") > 1).drop("spellings")
+
+
+def column_profile(df: DataFrame, columns: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Missing, blank and distinct values and the longest value of each column, exactly.
+
+    One row per column, also for an empty table. Values are taken as they
+    are; blank ones are empty or hold only spaces, tabs and line breaks. One
+    scan counts each different value of each column, so neither many
+    columns nor a frequent value cost more passes or a larger task.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))
+    values = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    value, rows = F.col("value"), F.col("rows")
+    profile = values.groupBy("column_name").agg(
+        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+        F.sum(F.when(F.trim(value, F.lit(" \t\r\n")) == "", rows)).alias("blank_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(profile, "column_name", "left").select(
+        "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("null_count", "blank_count", "distinct_count")), "max_length"
+    )

@@ -46,6 +46,41 @@ def band_summary(valid: DataFrame) -> DataFrame:
     return valid.groupBy("age_group", "salary_category").agg(F.count(F.lit(1)).alias("count"))
 
 
+def department_salary_quartiles(valid: DataFrame) -> DataFrame:
+    """Lower quartile, median and upper quartile of pay per exact department value.
+
+    Each is the smallest salary that at least 25, 50 or 75 % of the
+    department's rows don't exceed, so it occurs there; NaN ranks highest.
+    Rows are first counted per department and salary, so a large department
+    costs its different salaries, not its rows.
+    """
+    paid = valid.groupBy("department", "salary").agg(F.count(F.lit(1)).alias("rows"))
+    department = Window.partitionBy("department")
+    up_to = F.sum("rows").over(department.orderBy("salary").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = paid.select("department", "salary", up_to.alias("up_to"), F.sum("rows").over(department).alias("total"))
+
+    def quartile(n: int) -> Column:
+        return F.min(F.when(4 * F.col("up_to") >= n * F.col("total"), F.col("salary")))
+
+    return ranked.groupBy("department").agg(
+        quartile(1).alias("lower_quartile"), quartile(2).alias("median_salary"), quartile(3).alias("upper_quartile")
+    )
+
+
+def hire_year(hire_date: Column) -> Column:
+    """The year of a text that is exactly a real day as yyyy-MM-dd, else NULL."""
+    text = hire_date.cast("string")
+    day = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(F.year(day) >= 1, F.year(day))
+
+
+def hire_year_summary(valid: DataFrame) -> DataFrame:
+    """Headcount and mean salary per year of hire; unusable dates share the NULL row."""
+    return valid.groupBy(hire_year(F.col("hire_date")).alias("hire_year")).agg(
+        F.count(F.lit(1)).alias("employee_count"), F.avg("salary").alias("avg_salary")
+    )
+
+
 def department_salary_bands(valid: DataFrame) -> DataFrame:
     """Row count per occurring (department, salary_category) pair."""
     return valid.groupBy("department", "salary_category").agg(F.count(F.lit(1)).alias("count"))

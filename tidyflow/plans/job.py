@@ -3,16 +3,20 @@
 A run:
 
 1. checks every format, save mode and path of the spec, before any I/O;
-2. reads the source and cleans, bands and flags every row, lazily;
+2. reads the source, or several, and cleans, bands and flags every row, lazily;
 3. writes the valid rows to the detail target (and, when asked, the
-   invalid ones to a quarantine target);
-4. folds all rows once into a small cube keyed by validity, department and
-   bands (the rows are cached for this, or re-read from the source);
-5. takes rows read and rows valid from the cube, and rolls both summaries
-   up from its valid part, sorted, into their own targets.
+   invalid ones to a quarantine target), and counts all rows on the way;
+4. folds the detail target into a small cube keyed by department and bands,
+   so that the source is parsed only once;
+5. rolls both summaries up from the cube, sorted, into their own targets.
 
-The counts come from the data, not from accumulators, so they stay exact
-when lost executors make Spark re-run tasks.
+A detail target that doesn't give back just this run's rows, since it holds
+earlier ones, is partitioned or is text, can't serve step 4. The source is
+then read again, or its cleaned rows are kept on the executors.
+
+Rows are counted in the stage that writes, whose counts Spark takes once per
+task, or else from the data. So they stay exact when lost executors make
+Spark re-run tasks.
 
 The writes are not atomic: if the run stops part-way, earlier targets keep
 what was written. A rerun in overwrite mode replaces all three.
@@ -24,9 +28,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.operators.records import (
@@ -66,27 +71,42 @@ TARGET_COLUMNS = {
     "rejected": PERSON_COLUMNS + ("salary_category", "age_group") + FAILURE_FLAGS,
 }
 
-# How the detail rows are reused by the summary step: kept in executor
-# memory and disk, or read and cleaned again from the source, or chosen by
-# source format (re-read a columnar source, cache a text source).
-REUSE_CACHE = "cache"
+# Where the summary step gets the rows from: the detail target if that holds
+# just this run's rows and otherwise the source, always the source again, or
+# executor memory and disk.
+REUSE_DETAIL = "detail"
 REUSE_RESCAN = "rescan"
+REUSE_CACHE = "cache"
+
+# How many equal rows a row of a distinct run stands for.
+COPIES = "copies"
 
 
 @dataclass(frozen=True)
 class JobSpec:
-    """One run's source, rules and three targets.
+    """One run's source or sources, rules and three targets.
 
     ``rejected`` optionally names a fourth target, a quarantine for the rows
-    validation drops, each with one flag per failed rule.
+    validation drops, each with one flag per failed rule. With ``distinct``,
+    rows that agree in all six cleaned columns (NULL with NULL, NaN with NaN)
+    are one record, in the detail and in the summaries.
     """
 
-    source: SourceSpec
+    source: SourceSpec | Sequence[SourceSpec]
     detail: TargetSpec
     department_summary: TargetSpec
     band_summary: TargetSpec
     rules: Rules = DEFAULT_RULES
     rejected: TargetSpec | None = None
+    distinct: bool = False
+
+    def sources(self) -> tuple[SourceSpec, ...]:
+        return (self.source,) if isinstance(self.source, SourceSpec) else tuple(self.source)
+
+    def detail_is_whole(self) -> bool:
+        """Whether the detail target will hold exactly this run's rows, value for value."""
+        target = self.detail
+        return target.resolved_format() == "parquet" and target.resolved_mode() not in ("append", "ignore") and not target.partition_by
 
     def targets(self) -> dict[str, TargetSpec]:
         named = dict(zip(TARGET_NAMES, (self.detail, self.department_summary, self.band_summary)))
@@ -103,7 +123,10 @@ class JobSpec:
         target or the source, since overwriting a folder that is still being
         read deletes the input.
         """
-        self.source.resolved_format()
+        if not self.sources():
+            raise SettingError("no source is given")
+        for source in self.sources():
+            source.resolved_format()
         for name, target in self.targets().items():
             try:
                 target.resolved_format()
@@ -115,7 +138,7 @@ class JobSpec:
                 if not isinstance(column, str) or column.lower() not in known:
                     raise SettingError(f"target {name}: cannot partition by {column!r}")
         if spark is not None:
-            sources = [self.source.path] if isinstance(self.source.path, str) else list(self.source.path)
+            sources = [p for s in self.sources() for p in ([s.path] if isinstance(s.path, str) else s.path)]
             named = [(f"source {p}", qualified(spark, _glob_root(p))) for p in sources]
             named += [(f"target {n}", qualified(spark, t.path)) for n, t in self.targets().items()]
             for i, (name_a, a) in enumerate(named):
@@ -138,38 +161,77 @@ def _glob_root(path: str) -> str:
 
 @dataclass(frozen=True)
 class JobReport:
-    """What a run did."""
+    """What a run did. ``rows_kept`` differs from ``rows_valid`` in a distinct run only."""
 
     rows_read: int
     rows_valid: int
     processed_at: datetime
     written: tuple[str, ...] = field(default_factory=tuple)
+    rows_kept: int = 0
 
 
 def default_job(
-    source: str | Sequence[str] | SourceSpec,
+    source: str | Sequence[str] | SourceSpec | Sequence[SourceSpec],
     output_root: str,
     source_format: Format | str = Format.CSV,
     rules: Rules = DEFAULT_RULES,
     mode: str = "overwrite",
     detail_partitions: Sequence[str] = (),
+    distinct: bool = False,
 ) -> JobSpec:
     """The standard layout: detail and department summary as Parquet, the
     band summary as CSV, all under ``output_root``.
 
-    ``source`` is a path or several in ``source_format``, or a ``SourceSpec``
-    with its own format, reader options and schema.
+    ``source`` is a path or several in ``source_format``, or one ``SourceSpec``
+    or several, each with its own format, reader options and schema.
     """
     root = output_root.rstrip("/")
+    paths = isinstance(source, str) or (not isinstance(source, SourceSpec) and all(isinstance(s, str) for s in source))
     return JobSpec(
-        source=source if isinstance(source, SourceSpec) else SourceSpec(source, source_format),
+        source=SourceSpec(source, source_format) if paths else source,
         detail=TargetSpec(f"{root}/transformed_employees", Format.PARQUET, mode, tuple(detail_partitions)),
         department_summary=TargetSpec(f"{root}/department_summary", Format.PARQUET, mode),
         band_summary=TargetSpec(f"{root}/age_group_summary", Format.CSV, mode),
         rules=rules,
+        distinct=distinct,
+    )
+
+
+def _flagged(spark: SparkSession, spec: JobSpec, instant: datetime, carry: Sequence[str] = ()) -> DataFrame:
+    """All rows of all sources, cleaned, banded and flagged."""
+    parts = [flag_records(read_table(spark, source), spec.rules, instant, carry) for source in spec.sources()]
+    if len(parts) > 1:  # inferred types differ between sources
+        parts = [p.withColumns({"age": F.col("age").cast("long"), "hire_date": F.col("hire_date").cast("string")}) for p in parts]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _merged(flagged: DataFrame) -> DataFrame:
+    """Equal rows as one, with their number."""
+    return flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def _row_counts(copies: Column) -> tuple[Column, Column, Column]:
+    """Rows read, valid and kept, where each row stands for ``copies``."""
+    return (
+        F.sum(copies).alias("rows_read"),
+        F.sum(F.when(F.col(VALID_FLAG), copies)).alias("rows_valid"),
+        F.count(F.when(F.col(VALID_FLAG), 1)).alias("rows_kept"),
     )
 
 
+def write_summaries(
+    cube: DataFrame,
+    department_summary: TargetSpec,
+    band_summary: TargetSpec,
+    done: Callable[[str, bool], None] = lambda name, wrote: None,
+) -> None:
+    """Both summaries from a cube of the valid rows, to their targets; ``done`` is told of each."""
+    depts = sorted_small(department_summary_from_cube(cube), department_order())
+    done("department_summary", write_table(depts, department_summary))
+    bands = sorted_small(band_summary_from_cube(cube), band_order())
+    done("band_summary", write_table(bands, band_summary))
+
+
 def _counts(cube: DataFrame) -> tuple[int, int]:
     """Rows read and rows valid, summed from a cube keyed by validity."""
     totals = cube.agg(
@@ -180,8 +242,8 @@ def _counts(cube: DataFrame) -> tuple[int, int]:
 
 
 def _check_reuse(reuse: str) -> None:
-    if reuse not in (REUSE_CACHE, REUSE_RESCAN):
-        raise ValueError(f"reuse must be {REUSE_CACHE!r} or {REUSE_RESCAN!r}")
+    if reuse not in (REUSE_DETAIL, REUSE_RESCAN, REUSE_CACHE):
+        raise ValueError(f"reuse must be {REUSE_DETAIL!r}, {REUSE_RESCAN!r} or {REUSE_CACHE!r}")
 
 
 def run_job(
@@ -189,7 +251,7 @@ def run_job(
     spec: JobSpec,
     processed_at: datetime | None = None,
     after_write: Callable[[str, TargetSpec], None] | None = None,
-    reuse: str = REUSE_RESCAN,
+    reuse: str = REUSE_DETAIL,
 ) -> JobReport:
     """Run ``spec`` once and return its counts.
 
@@ -198,18 +260,21 @@ def run_job(
     target is written; an exception from it stops the run there, leaving
     earlier targets as written.
 
-    ``reuse`` picks how the cube step gets the rows again after the detail
-    write. ``"rescan"`` (default) reads the source once more with the schema
-    already found, and nothing is kept on the executors; ``"cache"`` keeps
-    the cleaned rows there (memory, then local disk), for a small source
-    that is slow to read.
+    ``reuse`` says where the summaries get their rows from. ``"detail"``
+    (default) reads the detail target, if it holds exactly this run's rows,
+    and else does as ``"rescan"``, which reads the source once more with the
+    schema already found. ``"cache"`` keeps the cleaned rows on the executors
+    (memory, then local disk), for a small source that is slow to read.
     """
     spec.validate(spark)
     _check_reuse(reuse)
     instant = run_instant(processed_at)
-    flagged = flag_records(read_table(spark, spec.source), spec.rules, instant)
+    flagged = _flagged(spark, spec, instant)
+    rows = _merged(flagged) if spec.distinct else flagged
     if reuse == REUSE_CACHE:
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _row_counts(F.col(COPIES) if spec.distinct else F.lit(1))
+    from_detail = reuse == REUSE_DETAIL and spec.detail_is_whole()
     cube = None
     written: list[str] = []
 
@@ -220,23 +285,34 @@ def run_job(
             after_write(name, spec.targets()[name])
 
     try:
-        done("detail", write_table(valid_detail(flagged), spec.detail))
+        if from_detail:
+            seen = Observation()
+            done("detail", write_table(valid_detail(rows.observe(seen, *counts)), spec.detail))
+        else:
+            done("detail", write_table(valid_detail(rows), spec.detail))
         if spec.rejected is not None:
             done("rejected", write_table(rejected_detail(flagged, spec.rules), spec.rejected))
-        cube = summary_cube(flagged, (VALID_FLAG,)).persist(StorageLevel.MEMORY_AND_DISK)
-        rows_read, rows_valid = _counts(cube)
-        valid_cube = cube.where(F.col(VALID_FLAG))
-        depts = sorted_small(department_summary_from_cube(valid_cube), department_order())
-        done("department_summary", write_table(depts, spec.department_summary))
-        bands = sorted_small(band_summary_from_cube(valid_cube), band_order())
-        done("band_summary", write_table(bands, spec.band_summary))
+        if from_detail:
+            totals = seen.get
+            detail = read_table(spark, SourceSpec(spec.detail.path, Format.PARQUET, schema=valid_detail(rows).schema))
+            cube = summary_cube(detail).persist(StorageLevel.MEMORY_AND_DISK)
+            write_summaries(cube, spec.department_summary, spec.band_summary, done)
+        else:
+            cube = summary_cube(rows, (VALID_FLAG,)).persist(StorageLevel.MEMORY_AND_DISK)
+            if spec.distinct:
+                totals = rows.agg(*counts).first().asDict()
+            else:
+                rows_read, rows_valid = _counts(cube)
+                totals = {"rows_read": rows_read, "rows_valid": rows_valid, "rows_kept": rows_valid}
+            write_summaries(cube.where(F.col(VALID_FLAG)), spec.department_summary, spec.band_summary, done)
     finally:
         if cube is not None:
             cube.unpersist()
         if reuse == REUSE_CACHE:
-            flagged.unpersist()
-    log.info("employee job: %d rows read, %d valid, wrote %s", rows_read, rows_valid, ", ".join(written) or "nothing")
-    return JobReport(rows_read, rows_valid, instant, tuple(written))
+            rows.unpersist()
+    read, valid, kept = (int(totals[c] or 0) for c in ("rows_read", "rows_valid", "rows_kept"))
+    log.info("employee job: %d rows read, %d valid, %d kept, wrote %s", read, valid, kept, ", ".join(written) or "nothing")
+    return JobReport(read, valid, instant, tuple(written), kept)
 
 
 def run_batches(
@@ -262,9 +338,11 @@ def run_batches(
     for name, target in spec.targets().items():
         if target.resolved_mode() != "append":
             raise SettingError(f"target {name}: a batch backfill appends, mode is {target.mode!r}")
+    if spec.distinct:
+        raise SettingError("a batch backfill keeps repeated records")
     _check_reuse(reuse)
     instant = run_instant(processed_at)
-    flagged = flag_records(read_table(spark, spec.source), spec.rules, instant, carry=(batch_column,))
+    flagged = _flagged(spark, spec, instant, carry=(batch_column,))
     if reuse == REUSE_CACHE:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     cube = None
@@ -281,4 +359,4 @@ def run_batches(
         if reuse == REUSE_CACHE:
             flagged.unpersist()
     log.info("batch backfill: %d rows read, %d valid", rows_read, rows_valid)
-    return JobReport(rows_read, rows_valid, instant, TARGET_NAMES)
+    return JobReport(rows_read, rows_valid, instant, TARGET_NAMES, rows_valid)

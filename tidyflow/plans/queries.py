@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from tidyflow.functions import age_band, fill_missing_age, normalize_name, parse_currency, salary_band
 from tidyflow.functions.cleaning import strip_email_whitespace
 from tidyflow.operators import lines as line_checks
-from tidyflow.operators import quality, records, summaries
+from tidyflow.operators import changes, person_keys, quality, records, summaries
 from tidyflow.operators.rules import Rules
-from tidyflow.plans import job, settings
+from tidyflow.plans import batches, job, settings
 from tidyflow.sources import catalog
 from tidyflow.sources.formats import Format
-from tidyflow.sources.readers import read_csv, read_json, read_parquet
+from tidyflow.sources.readers import SourceSpec, read_csv, read_json, read_parquet
 from tidyflow.sources.workspace import run_folder
 from tidyflow.sources.writers import TargetSpec, write_table
 
@@ -381,4 +381,66 @@ def scan_parquet_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, catalog.table_path(tables_dir, "employees"))
 
 
+def department_salary_quartiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.department_salary_quartiles(_valid(spark, tables_dir))
 
+
+def hire_year_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.hire_year_summary(_valid(spark, tables_dir))
+
+
+def source_column_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_profile(employees(spark, tables_dir))
+
+
+def delivery_file_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    csv_lines, json_lines = (catalog.table(spark, tables_dir, f"employee_{kind}_lines") for kind in ("csv", "json"))
+    return line_checks.delivery_file_report(csv_lines, json_lines)
+
+
+def employee_etl_deduplicated_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee job with repeated records counted once; the detail target read back."""
+    source = SourceSpec(catalog.table_path(tables_dir, "employees"), Format.PARQUET)
+    spec = job.default_job(source, run_folder(spark, "etl_distinct"), distinct=True)
+    job.run_job(spark, spec)
+    return _detail_back(spark, spec, _detail_schema(spark, tables_dir))
+
+
+# -- loads into targets that earlier loads have filled ---------------------
+
+
+def employee_etl_reload_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All delivery batches loaded, then the last one once more in place of itself."""
+    deliveries = employees(spark, tables_dir)
+    targets = batches.LoadTargets(run_folder(spark, "etl_reload"))
+    batches.load_batches(deliveries, targets)
+    last = deliveries.agg(F.max("batch_id")).first()[0]
+    return batches.load_batches(deliveries.where(F.col("batch_id") == F.lit(last)), targets)
+
+
+def employee_etl_hold_batches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid rows of all batches of which at least 80 % of the rows are valid."""
+    return batches.publish_batches(employees(spark, tables_dir), batches.LoadTargets(run_folder(spark, "etl_hold")))
+
+
+def employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.table(spark, tables_dir, "employee_changes")
+
+
+def employee_etl_merge_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed merged in two loads, the second from 2025 on."""
+    feed, targets = employee_changes(spark, tables_dir), batches.LoadTargets(run_folder(spark, "etl_merge"))
+    batches.merge_changes(feed.where(F.col("batch_id") < 20250101), targets)
+    return batches.merge_changes(feed.where(F.col("batch_id") >= 20250101), targets)
+
+
+def employee_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.employee_history(employee_changes(spark, tables_dir))
+
+
+def department_headcount_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.department_headcount_by_month(employee_changes(spark, tables_dir))
+
+
+def employee_key_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return person_keys.employee_key_groups(employee_changes(spark, tables_dir))

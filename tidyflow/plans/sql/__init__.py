@@ -8,8 +8,9 @@ the same semantics in another engine.
 
 A file whose first line is ``-- needs: <cte>`` is given the chain of common
 table expressions up to ``<cte>`` (``parsed``, ``cleaned``, ``banded`` or
-``valid``), defined in ``employees_cleaned.sql``. ``{{other}}`` inside a
-file stands for the full query of ``other.sql``.
+``valid``), defined in ``employees_cleaned.sql``, or with ``-- needs: <cte>
+from <table>`` the same chain over another table. ``{{other}}`` inside a file
+stands for the full query of ``other.sql``.
 """
 
 from __future__ import annotations
@@ -48,10 +49,12 @@ def load(name: str) -> str:
     first = body.splitlines()[0] if body else ""
     if not first.startswith("-- needs: "):
         return body
-    need = first.removeprefix("-- needs: ").strip()
+    need, _, table = first.removeprefix("-- needs: ").strip().partition(" from ")
     chain = CTE_CHAIN[: CTE_CHAIN.index(need) + 1]
     ctes = _ctes()
     prefix = "WITH " + ",\n".join(f"{c} AS (\n{ctes[c]})" for c in chain)
+    if table:
+        prefix = prefix.replace("FROM employees\n", f"FROM {table}\n")
     rest = "\n".join(body.splitlines()[1:]).lstrip()
     if rest.upper().startswith("WITH "):
         return prefix + ",\n" + rest[5:]
