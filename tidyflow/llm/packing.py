@@ -32,7 +32,11 @@ from tidyflow.llm.tokens import IDS, encoder
 
 SEQUENCE_TOKENS = 2048
 SHARD_TOKENS = 1 << 22
+#: Bytes of text that are encoded at a time.
+TEXT_BYTES = 1 << 20
 K1, B = 1.2, 0.75
+#: A token is common if at least one document in so many holds it.
+COMMON = 16
 #: Dimensions of the points that stand for documents when they are dealt to shards.
 DIMENSIONS = 64
 #: Sampled documents, about, for each shard that the cuts make.
@@ -172,18 +176,27 @@ class Index:
         heads = np.flatnonzero(np.diff(token, prepend=-1))
         held_by = np.diff(np.append(heads, len(token)))
         norm = K1 * (1 - B + B * lengths * corpus.documents / corpus.tokens)
-        self._weight = corpus.idf[token] * counts * (K1 + 1) / (counts + norm[doc])
-        self._doc, self._heads = doc, np.append(heads, len(token))
+        weight = corpus.idf[token] * counts * (K1 + 1) / (counts + norm[doc])
         term = np.repeat(np.arange(len(heads)), held_by)
         self._terms = term[np.argsort(doc, kind="stable")]
         self._of_doc = np.concatenate(([0], np.cumsum(np.bincount(doc, minlength=n))))
         self._documents = n
+        # a token that many documents hold has a weight for each, which adds up faster than a list
+        common = COMMON * held_by >= n
+        self._row = np.where(common, np.cumsum(common) - 1, -1)
+        listed, self._columns = common[term], np.arange(n)
+        self._table = np.zeros((int(common.sum()), n), np.float32)
+        self._table[self._row[term[listed]], doc[listed]] = weight[listed]
+        self._doc, self._weight = doc[~listed], weight[~listed]
+        self._heads = np.concatenate(([0], np.cumsum(np.where(common, 0, held_by))))
 
     def _keep(self, unused: np.ndarray) -> None:
         """Leave out the entries of used documents, which are never looked for again."""
         kept = unused[self._doc]
         self._heads = np.concatenate(([0], np.cumsum(kept)))[self._heads]
         self._doc, self._weight = self._doc[kept], self._weight[kept]
+        left = unused[self._columns]
+        self._columns, self._table = self._columns[left], np.ascontiguousarray(self._table[:, left])
         self._documents = int(unused.sum())
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
@@ -191,10 +204,13 @@ class Index:
         if 4 * np.count_nonzero(unused) < 3 * self._documents:
             self._keep(unused)
         own = self._terms[self._of_doc[seed] : self._of_doc[seed + 1]]
+        rows = self._row[own]
+        own = own[rows < 0]
         spans = [slice(a, b) for a, b in zip(self._heads[own].tolist(), self._heads[own + 1].tolist(), strict=True)]
         scores = np.bincount(
-            np.concatenate([self._doc[s] for s in spans]), np.concatenate([self._weight[s] for s in spans]), len(unused)
-        )
+            np.concatenate([self._doc[:0], *(self._doc[s] for s in spans)]), np.concatenate([self._weight[:0], *(self._weight[s] for s in spans)]), len(unused)
+        ).astype(float)
+        scores[self._columns] += self._table[rows[rows >= 0]].sum(axis=0)
         docs, most = np.flatnonzero((scores > 0) & unused), 64
         while len(docs):  # a window takes few of them, so only the best are sorted at first
             own = scores[docs]
@@ -262,7 +278,7 @@ def pack_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in steps(batch, most=8 << 20):
+            for step in steps(batch, most=TEXT_BYTES):
                 found, first = encoder(tokenizer_path).encode(step.column("text"))
                 ids = np.insert(found, first[1:], IDS.type(end_id))
                 ends = first + np.arange(len(first))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,9 +13,12 @@ from tidyflow.llm.hashing import run_hashes, text_bytes
 
 IDS = np.dtype("<u4")
 #: Encoded words kept by one Python worker; beyond it, the collection starts anew.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 #: Texts given to the tokenizer at a time; what it returns takes far more memory than the ids.
-TEXTS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 1_000
+#: Words that are encoded as one text. Each starts with its only white space, where the tokenizer begins a new piece.
+WORDS_PER_TEXT = 100
+WORD = re.compile(r" \S+")
 WHITE = np.zeros(256, bool)
 WHITE[[*range(9, 14), *range(28, 33)]] = True
 LETTER = np.zeros(256, bool)
@@ -71,6 +75,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        # a byte-level vocabulary writes each byte as one character
+        self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self.vocabulary_size)])
         self._forget()
 
     def _forget(self) -> None:
@@ -84,16 +90,35 @@ class TextEncoder:
             for x in self._tokenizer.encode_batch_fast(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False)
         ]
 
+    def _words(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many parts that begin with one space and end with none, and the number of each part's.
+
+        Such parts can be encoded as one text, which takes less time. The
+        ids' lengths in bytes tell where each part ends.
+        """
+        ids = np.concatenate(self._plain(["".join(parts[i : i + WORDS_PER_TEXT]) for i in range(0, len(parts), WORDS_PER_TEXT)]))
+        before = np.concatenate(([0], np.cumsum(self._bytes[ids])))
+        ends = np.searchsorted(before, np.cumsum([len(p.encode()) for p in parts]))
+        return ids, np.diff(ends, prepend=0)
+
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         if len(self._hashes) + len(hashes) > REMEMBERED_WORDS:
             raise OverflowError
-        encoded = self._plain(parts)
-        count = np.array([len(x) for x in encoded], np.int64)
+        plain = np.array([bool(WORD.fullmatch(p)) for p in parts], bool)
+        order, encoded, count = np.append(np.flatnonzero(plain), np.flatnonzero(~plain)), [], []
+        if plain.any():
+            ids, counts = self._words([parts[i] for i in np.flatnonzero(plain).tolist()])
+            encoded, count = [ids], [counts]
+        if not plain.all():
+            others = self._plain([parts[i] for i in np.flatnonzero(~plain).tolist()])
+            encoded, count = [*encoded, *others], [*count, [len(x) for x in others]]
+        count = np.concatenate([*count, np.zeros(0, np.int64)]).astype(np.int64)
         begin = len(self._ids) + np.cumsum(count) - count
-        order = np.argsort(joined := np.concatenate((self._hashes, hashes)), kind="stable")
-        self._hashes = joined[order]
-        self._from = np.concatenate((self._from, begin))[order]
-        self._count = np.concatenate((self._count, count))[order]
+        begin, count = (x[np.argsort(order)] for x in (begin, count))
+        at = np.searchsorted(self._hashes, hashes)  # both are sorted
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._from = np.insert(self._from, at, begin)
+        self._count = np.insert(self._count, at, count)
         self._ids = np.concatenate((self._ids, *encoded))
 
     def _unknown(self, hashes: np.ndarray) -> np.ndarray:
