@@ -33,8 +33,6 @@ from tidyflow.llm.tables import documents, save
 #: Frequent words whose scores every task gets; the scores of all others are joined.
 FREQUENT_WORDS = 200_000
 FITTING_ROUNDS = 3
-#: Labels of a smaller share of the documents have no class of their own.
-LEAST_CLASS_SHARE = 0.01
 WORDS_AT_ONCE = 100_000
 SMOOTHING = 0.1
 
@@ -240,16 +238,28 @@ def _word_scores(words: DataFrame, pieces: Pieces, counts: list[Counts]) -> Data
     return words.mapInArrow(score, ", ".join(["hash long, learned long, total long", *(f"{n} double" for n in scores)]))
 
 
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words with the largest ``total``, at most ``most``: all down to some total, found from counts of totals."""
+    size = F.floor(16 * F.log2("total")).alias("size")
+    room, least = most, None
+    for row in sorted(words.groupBy(size).count().collect(), reverse=True):  # a thousand rows at most
+        if row["count"] > room:
+            break
+        room, least = room - row["count"], row["size"]
+    return words.where(F.lit(False)) if least is None else words.where(size >= least)
+
+
 def score_documents(
     df: DataFrame, held_out: Column, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-    class_col: str | None = None, frequent_words: int = FREQUENT_WORDS, rounds: int = FITTING_ROUNDS,
+    class_col: str | None = None, frequent_words: int = FREQUENT_WORDS, rounds: int = FITTING_ROUNDS, least_class_share: float = 0.0,
 ) -> DataFrame:
     """Log probabilities of whole texts under a model learned from the rows where ``held_out`` is false.
 
     Words are runs of characters other than ASCII white space, with A to Z in
     lower case; each text has an end after them, which counts as a token.
     ``class_col`` may name a label of few values; it is read only where
-    ``held_out`` is false. Returns ``doc_id``, ``held_out``, ``n_tokens``,
+    ``held_out`` is false. Each label has word counts of its own, unless it has
+    less than ``least_class_share`` of the learned rows. Returns ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens that were learned), ``train_tokens``, ``base_score``
     (log10 probability under smoothed word counts) and ``score`` (under the
     subword model). Null text has only an end; a null ``held_out`` counts as
@@ -263,7 +273,7 @@ def score_documents(
     )
     learn = held.where(~F.col("held_out"))
     ends = learn.count()
-    least = max(1, LEAST_CLASS_SHARE * ends)
+    least = max(1, least_class_share * ends)
     sizes = learn.where("label is not null").groupBy("label").count().where(F.col("count") >= least).orderBy("label").collect()
     number = F.coalesce(*(F.when(F.col("label") == r["label"], F.lit(k)) for k, r in enumerate(sizes, 1)), F.lit(0))
     texts = held.withColumn("class", F.when(~F.col("held_out"), number)).drop("label")
@@ -290,7 +300,7 @@ def score_documents(
         .select("hash", "total", *sums_of),
         "word-scores",
     )
-    frequent = scores.orderBy(F.desc("total"), "hash").limit(frequent_words).drop("total").toPandas().sort_values("hash")
+    frequent = _most_frequent(scores, frequent_words).drop("total").toPandas().sort_values("hash")
     table = {c: frequent[c].to_numpy() for c in ("hash", *sums_of)}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
