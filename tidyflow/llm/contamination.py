@@ -100,24 +100,24 @@ def benchmark_hits(
     )
     # the words around each place: the windows that may cover it lie within
     first = F.greatest(F.col("pos") - size + 1, F.lit(0))
-    around = save(
-        join_by_id(words, places, "inner")
+    contexts = save(
+        join_by_id(texts, places)
+        .select("doc_id", "places", alphanumeric_words(F.col("text")).alias("w"))
         .select(
             "doc_id",
-            F.explode(
-                F.transform(
-                    "places",
-                    lambda p: F.struct(
-                        p.alias("pos"),
-                        F.element_at("w", p + 1).alias("word"),
-                        F.slice("w", F.greatest(p - size + 1, F.lit(0)) + 1, F.lit(2 * size - 1)).alias("near"),
-                    ),
-                )
-            ).alias("x"),
-        )
-        .select("doc_id", "x.*"),
+            F.size("w").cast("long").alias("n_words"),
+            F.transform(
+                "places",
+                lambda p: F.struct(
+                    p.alias("pos"),
+                    F.element_at("w", p + 1).alias("word"),
+                    F.slice("w", F.greatest(p - size + 1, F.lit(0)) + 1, F.lit(2 * size - 1)).alias("near"),
+                ),
+            ).alias("contexts"),
+        ),
         "rare-word-contexts",
     )
+    around = contexts.select("doc_id", F.explode("contexts").alias("x")).select("doc_id", "x.*")
     found = [
         around.join(part, "word").select(
             "doc_id",
@@ -153,7 +153,7 @@ def benchmark_hits(
         )
     )
     nothing = F.array().cast("array<int>")
-    return join_by_id(words.select("doc_id", F.size("w").cast("long").alias("n_words")), save(per_document, "hits")).select(
+    return join_by_id(contexts.select("doc_id", "n_words"), save(per_document, "hits")).select(
         "doc_id",
         "n_words",
         F.coalesce("hit_words", nothing).alias("hit_words"),
