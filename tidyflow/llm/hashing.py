@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one step works on; larger only for a single longer text.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 19
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[32, *range(9, 14)]] = True
