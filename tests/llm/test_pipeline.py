@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
 
+from tidyflow.llm.tables import save, save_alone
+
 from corpus_rows import prose
 
 
@@ -32,3 +37,24 @@ def test_rows_are_dropped_one_by_one_whatever_their_ids(spark, scratch):
     assert kept(corpus_pipeline.drop_exact_copies, copies) == [(2, other), (2, good)]
     leaks = [(None, good, None), (None, f"x {item}", None), (3, item, None), (3, other, None)]
     assert kept(corpus_pipeline.drop_benchmark_passages, leaks) == [(3, other), (None, good)]
+
+
+def test_near_copies_keep_the_smallest_id(spark):
+    words = prose(60, 80).split()
+    near, apart = " ".join([*words[:-1], "changed"]), prose(61, 80)
+    docs = spark.createDataFrame([(5, near), (3, " ".join(words)), (8, apart), (9, None), (None, near)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [3, 8, 9]
+
+
+def test_only_the_last_table_of_a_step_stays(spark):
+    seen = []
+
+    def doubled():
+        inner = save_alone(lambda: save(spark.range(3), "first"), "second")
+        seen.extend(inner.inputFiles())
+        return inner.selectExpr("2 * id as id")
+
+    before = save(spark.range(2), "earlier")
+    last = save_alone(doubled, "last")
+    assert sorted(r.id for r in last.collect()) == [0, 2, 4] and before.count() == 2
+    assert seen and not any(os.path.exists(urlparse(path).path) for path in seen)

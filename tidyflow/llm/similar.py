@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidyflow.llm.components import connected_components
 from tidyflow.llm.hashing import Words, mixed, owners, steps, window_hashes
-from tidyflow.llm.tables import documents, narrow_lookup, save
+from tidyflow.llm.tables import documents, narrow_lookup, save, save_alone
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -169,7 +169,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int,
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
     enough = common * (100 + percent) >= percent * (F.size("sa") + F.size("sb"))
-    return save(pairs.join(left, "a").join(right, "b").where(enough).select("a", "b"), "links")
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
 def _size_class(n: Column, percent: int) -> Column:
@@ -236,22 +236,23 @@ def link_similar(
         .select(F.col("group").alias("a"), F.explode("classes").alias("b"))
         .where("a <> b")
     )
-    links = _verified(first_pairs, classes, texts, shingle_words, percent)
+    links = save_alone(lambda: _verified(first_pairs, classes, texts, shingle_words, percent), "links")
     members = groups.select("group", F.explode("classes").alias("class"))
-    parts = save(
-        members.join(connected_components(links), F.col("class") == F.col("node"), "left").select(
+    parts = save_alone(
+        lambda: members.join(connected_components(links), F.col("class") == F.col("node"), "left").select(
             "class", "group", F.coalesce("component", "class").alias("part")
         ),
         "first-parts",
     )
-    further = _further_pairs(entries, groups, parts, percent)
-    links = links.unionByName(_verified(further, classes, texts, shingle_words, percent))
-
-    found = connected_components(links)
-    linked = classes.join(found, classes["class"] == found["node"], "left").select(
-        *key, "first", F.coalesce("component", "class").alias("component")
+    further = save_alone(
+        lambda: _verified(_further_pairs(entries, groups, parts, percent), classes, texts, shingle_words, percent), "further-links"
+    )
+    linked = save_alone(
+        lambda: classes.join(connected_components(links.unionByName(further)), F.col("class") == F.col("node"), "left").select(
+            *key, "first", F.coalesce("component", "class").alias("component")
+        ),
+        "linked-classes",
     )
-    linked = save(linked, "linked-classes")
     smallest = save(linked.groupBy("component").agg(F.min("first").alias("component_id")), "component-ids")
     named = save(linked.join(smallest, "component").select(*key, "component_id"), "class-components")
     return rows.select("doc_id", *key).join(named, key, "left").select(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.sources.workspace import run_folder
 
 BROADCAST_ROWS = 200_000
+#: The folders that ``save`` has made for the innermost ``save_alone`` under way.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def save(df: DataFrame, label: str) -> DataFrame:
@@ -18,10 +23,33 @@ def save(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Save the table that ``make`` returns, then remove the tables that ``make`` saved on the way.
+
+    Long jobs would otherwise fill the shared folder with tables that nothing
+    reads again. Only the returned table may be used after that. If a step
+    fails, its tables stay.
+    """
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        made = make()
+    finally:
+        _steps.reset(outer)
+    saved = save(made, label)
+    context = saved.sparkSession.sparkContext
+    for path in steps:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    return saved
+
+
 def narrow_lookup(saved: DataFrame) -> DataFrame:
     """``saved`` marked for broadcast if it has few rows, else left to a shuffled join.
 
