@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.llm import contamination, language, naming, packing, similar
-from tidyflow.llm.tables import narrow_lookup, read_documents, save
+from tidyflow.llm.tables import narrow_lookup, read_documents, save, save_alone
 from tidyflow.llm.tokens import default_tokenizer_path
 
 END_OF_TEXT = 1
@@ -35,36 +35,45 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return save(ordered.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
 
 
-def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``keyed`` without the rows whose key is a ``doc_id`` in ``dropped``, and without the keys."""
-    keys = save(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped")
+def _without(keyed: DataFrame, dropped: Callable[[], DataFrame]) -> DataFrame:
+    """``keyed`` without the rows whose key is a ``doc_id`` in what ``dropped`` returns, and without the keys.
+
+    Of all that is saved to find them, only these keys stay in the shared folder.
+    """
+    keys = save_alone(lambda: dropped().select(F.col("doc_id").alias(ROW)).distinct(), "dropped")
     return keyed.join(narrow_lookup(keys), ROW, "left_anti").select(*(c for c in keyed.columns if c != ROW))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and those without a letter."""
     keyed = _keyed(docs)
-    found = language.identify(keyed, language.train(keyed, id_col=ROW) or language.ANY_LANGUAGE, id_col=ROW)
-    return _without(keyed, found.where(F.col("score") == 0))
+
+    def unknown() -> DataFrame:
+        model = language.train(keyed, id_col=ROW) or language.ANY_LANGUAGE
+        return language.identify(keyed, model, id_col=ROW).where(F.col("score") == 0)
+
+    return _without(keyed, unknown)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with the same text up to white space, keep that with the smallest id."""
     keyed = _keyed(docs)
-    return _without(keyed, naming.exact_duplicates(keyed, id_col=ROW).where(~F.col("kept")))
+    return _without(keyed, lambda: naming.exact_duplicates(keyed, id_col=ROW).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents linked by 80 % similarity in five-word shingles, keep that with the smallest id."""
     keyed = _keyed(docs)
-    return _without(keyed, similar.link_similar(keyed, id_col=ROW).where(F.col("doc_id") != F.col("component_id")))
+    return _without(keyed, lambda: similar.link_similar(keyed, id_col=ROW).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
     keyed = _keyed(docs)
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(keyed, contamination.benchmark_hits(keyed, benchmark, id_col=ROW).where(F.size("hit_words") > 0))
+    return _without(
+        keyed, lambda: contamination.benchmark_hits(keyed, benchmark, id_col=ROW).where(F.size("hit_words") > 0)
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
