@@ -116,6 +116,14 @@ def test_a_summary_stays_readable_while_the_next_is_written(spark, scratch):
     add(spark.createDataFrame([("Care", 1), ("Billing", 2)], "department string, n int"), 0)
     seen = ingest.read_summary(spark, f"{scratch}/table")
     add(spark.createDataFrame([("Care", 3)], "department string, n int"), 1)
-    os.makedirs(f"{scratch}/table/{ingest.VERSION}=9999999999999999/_temporary/0")  # a write that has only begun
+    os.makedirs(f"{scratch}/table/{ingest.VERSION}=batch-999999999999-{0:020d}/_temporary/0")  # a write that has only begun
     assert sorted(map(tuple, seen.collect())) == [("Billing", 2), ("Care", 1)]
     assert [tuple(r) for r in ingest.read_summary(spark, f"{scratch}/table").collect()] == [("Care", 3)]
+
+
+def test_the_newest_summary_is_that_of_the_last_micro_batch_whatever_the_clock(spark, scratch, monkeypatch):
+    add = ingest.add_version(f"{scratch}/table")
+    for epoch, clock, n in [(9, 500, 1), (10, 300, 2), (10, 400, 3)]:  # the clock was set back before batch 10, which ran twice
+        monkeypatch.setattr(ingest.time, "time_ns", lambda clock=clock: clock)
+        add(spark.createDataFrame([("Care", n)], "department string, n int"), epoch)
+    assert [tuple(r) for r in ingest.read_summary(spark, f"{scratch}/table").collect()] == [("Care", 3)]

@@ -125,12 +125,14 @@ def add_version(path: str) -> Callable[[DataFrame, int], None]:
 
     A version is one file, which appears when it is complete, and no version
     is changed later, so readers always find a whole summary. Versions are
-    numbered by the time of writing. Old ones are kept until their folders
-    are removed from outside.
+    ordered by micro-batch, whatever the clocks of the machines that ran them
+    say, and by time only where a micro-batch was repeated. A stream that
+    starts over with a new checkpoint therefore needs a new ``path``. Old
+    versions are kept until their folders are removed from outside.
     """
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.repartition(1).write.parquet(f"{path}/{VERSION}={time.time_ns() // 1000}")
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.repartition(1).write.parquet(f"{path}/{VERSION}=batch-{epoch:012d}-{time.time_ns():020d}")
 
     return write
 
