@@ -133,8 +133,18 @@ def job_of(row: Row | Mapping, sources: Mapping[str, str | Sequence[str] | Sourc
 
 
 def _steps_passed(value: Column, steps: Sequence[float]) -> Column:
-    """How many of the ascending ``steps`` are at most ``value``; NaN passes all."""
-    return F.size(F.filter(F.array(*[F.lit(float(s)) for s in steps]), lambda step: value >= step))
+    """How many of the ascending ``steps`` are at most ``value``; NaN passes all, NULL none.
+
+    Found by halving, in conditions that Spark compiles.
+    """
+
+    def between(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value >= float(steps[middle]), between(middle + 1, high)).otherwise(between(low, middle))
+
+    return between(0, len(steps))
 
 
 def rule_sweep_counts(runs: DataFrame, employees: DataFrame) -> DataFrame:
