@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidyflow.llm import contamination, language, lattice, packing, private_data, wavelet
+from tidyflow.llm import contamination, language, lattice, packing, private_data, tokens, wavelet
 from tidyflow.llm.tokens import IDS, TextEncoder
 
 from corpus_rows import SCHEMA, prose, rows, tokenizer_path
@@ -34,6 +34,22 @@ def test_encoder_cuts_only_where_the_tokenizer_does(plain_ids):
     assert {i: ids[a:b].tolist() for i, a, b in zip(plain_ids, first[:-1], first[1:], strict=True)} == plain_ids
 
 
+def test_encoder_gives_the_same_ids_when_words_are_forgotten_or_share_a_slot(plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "SLOT_BITS", 3)
+    encoder = TextEncoder(tokenizer_path())
+    for i, text, *_ in [*rows(), *rows()]:
+        assert encoder.encode(pa.array([text, text], pa.string()))[0].tolist() == 2 * plain_ids[i]
+
+
+def test_words_after_any_white_space_are_encoded_together(monkeypatch):
+    encoder, given = TextEncoder(tokenizer_path()), []
+    plain = encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda texts: given.extend(texts) or plain(texts))
+    encoder.encode(pa.array(["".join(f"\nline{a}{b}" for a in "abcdefghij" for b in "abcdefghijklmnopqrst")]))
+    assert len(given) == 2
+
+
 def test_wavelet_matrix_answers_from_its_planes():
     ids = np.random.default_rng(3).integers(0, 30, 6000).astype(IDS) * 1000
     matrix, plain = wavelet.WaveletMatrix.of(ids), ids.tolist()
@@ -88,7 +104,9 @@ def test_packing_finds_related_documents_anywhere_in_the_corpus(spark):
     assert sum(len(x) == 1 for x in topics_of.values()) >= 0.8 * len(topics_of)
 
 
-def test_neighbours_are_ranked_by_all_tokens_of_the_seed():
+@pytest.mark.parametrize("together", [0, 4096])
+def test_neighbours_are_ranked_by_all_tokens_of_the_seed(together, monkeypatch):
+    monkeypatch.setattr(packing, "SCORED_TOGETHER", together)
     chance = np.random.default_rng(5)
     docs = [np.unique(chance.integers(0, 300, 60)).astype(IDS) for _ in range(200)]
     corpus, unused = packing.Corpus.of(docs), np.ones(200, bool)

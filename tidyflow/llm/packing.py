@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ TEXT_BYTES = 1 << 20
 K1, B = 1.2, 0.75
 #: A token is common if at least one document in so many holds it.
 COMMON = 16
+#: Up to so many documents, common tokens are scored for all pairs by one matrix product; beyond it, for one seed at a time.
+SCORED_TOGETHER = 4096
 #: Dimensions of the points that stand for documents when they are dealt to shards.
 DIMENSIONS = 64
 #: Sampled documents, about, for each shard that the cuts make.
@@ -122,15 +125,26 @@ def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), IDS) for x in batch.column("ids")]
 
 
+def _distinct(ids: np.ndarray) -> np.ndarray:
+    """The distinct ids of a document in order; for a few thousand, this takes a fraction of the time of ``np.unique``."""
+    ids = np.sort(ids)
+    return ids[np.append(True, ids[1:] != ids[:-1])[: len(ids)]]
+
+
+@lru_cache(maxsize=1)
+def _axes(tokens: int) -> np.ndarray:
+    """A direction for each token id, the same in every task."""
+    return np.random.default_rng(1).standard_normal((tokens, DIMENSIONS), np.float32)
+
+
 def _points(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Each batch with its documents' ids and points: documents that share telling tokens lie near each other."""
-    axes = np.random.default_rng(1).standard_normal((len(idf), DIMENSIONS), np.float32)
-    weight = np.sqrt(idf).astype(np.float32)
+    axes, weight = _axes(len(idf)), np.sqrt(idf).astype(np.float32)
     for batch in batches:
         docs = _ids(batch)
         points = np.zeros((len(docs), DIMENSIONS + 1))
         for point, x in zip(points, docs, strict=True):
-            own = np.unique(x)
+            own = _distinct(x)
             point[:-1] = weight[own] @ axes[own]
         points /= np.maximum(1e-9, np.linalg.norm(points, axis=1))[:, None]
         points[:, -1] = CHANCE * batch.column("chance").to_numpy()
@@ -187,6 +201,13 @@ class Index:
         listed, self._columns = common[term], np.arange(n)
         self._table = np.zeros((int(common.sum()), n), np.float32)
         self._table[self._row[term[listed]], doc[listed]] = weight[listed]
+        self._scores = None
+        if n <= SCORED_TOGETHER:
+            # added up in double precision, so that the order hardly matters and equal documents have equal scores
+            weights, self._table = self._table.astype(float), self._table[:0]
+            holds, self._scores = (weights > 0).astype(float), np.empty((n, n), np.float32)
+            for at in range(0, n, 256):
+                self._scores[at : at + 256] = holds[:, at : at + 256].T @ weights
         self._doc, self._weight = doc[~listed], weight[~listed]
         self._heads = np.concatenate(([0], np.cumsum(np.where(common, 0, held_by))))
 
@@ -206,11 +227,13 @@ class Index:
         own = self._terms[self._of_doc[seed] : self._of_doc[seed + 1]]
         rows = self._row[own]
         own = own[rows < 0]
-        spans = [slice(a, b) for a, b in zip(self._heads[own].tolist(), self._heads[own + 1].tolist(), strict=True)]
-        scores = np.bincount(
-            np.concatenate([self._doc[:0], *(self._doc[s] for s in spans)]), np.concatenate([self._weight[:0], *(self._weight[s] for s in spans)]), len(unused)
-        ).astype(float)
-        scores[self._columns] += self._table[rows[rows >= 0]].sum(axis=0)
+        sizes = self._heads[own + 1] - self._heads[own]
+        listed = np.repeat(self._heads[own + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        scores = np.bincount(self._doc[listed], self._weight[listed], len(unused)).astype(float)
+        if self._scores is None:
+            scores[self._columns] += self._table[rows[rows >= 0]].sum(axis=0)
+        else:
+            scores += self._scores[seed]
         docs, most = np.flatnonzero((scores > 0) & unused), 64
         while len(docs):  # a window takes few of them, so only the best are sorted at first
             own = scores[docs]
@@ -288,6 +311,7 @@ def pack_documents(
                 )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # its words are of no more use, and a shard's index needs the memory
         next_sequence = TaskContext.get().partitionId() << 36
 
         def packed(docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:

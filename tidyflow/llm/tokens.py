@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -13,12 +12,13 @@ from tidyflow.llm.hashing import run_hashes, text_bytes
 
 IDS = np.dtype("<u4")
 #: Encoded words kept by one Python worker; beyond it, the collection starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
+#: An encoded word is found by the first bits of its hash. The last one with these bits is found, others are encoded anew.
+SLOT_BITS = 22
 #: Texts given to the tokenizer at a time; what it returns takes far more memory than the ids.
 TEXTS_AT_ONCE = 1_000
-#: Words that are encoded as one text. Each starts with its only white space, where the tokenizer begins a new piece.
+#: Words that are encoded as one text. White space after a word is where the tokenizer begins a new piece.
 WORDS_PER_TEXT = 100
-WORD = re.compile(r" \S+")
 WHITE = np.zeros(256, bool)
 WHITE[[*range(9, 14), *range(28, 33)]] = True
 LETTER = np.zeros(256, bool)
@@ -47,8 +47,8 @@ def _wide_space(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, int)
 
 
-def part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Places where a byte-level tokenizer surely begins a new piece.
+def part_starts(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where a byte-level tokenizer surely begins a new piece, and which bytes are white space.
 
     Its pieces hold white space only at their start, and at most one space
     before a word; so one begins where white space follows something else,
@@ -62,7 +62,7 @@ def part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     begins[1:-1] |= (data[1:-1] == 32) & ~white[2:]
     begins[1:] |= PUNCTUATION[data[1:]] & LETTER[data[:-1]]
     begins[text_starts[text_starts < len(data)]] = True
-    return np.flatnonzero(begins)
+    return np.flatnonzero(begins), white
 
 
 class TextEncoder:
@@ -80,8 +80,9 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._hashes = np.zeros(0, np.uint64)
-        self._from, self._count, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, IDS)
+        # word 0 stands for none; the ids of word i are those from first[i] to first[i + 1]
+        self._hashes, self._first, self._ids = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(0, IDS)
+        self._slots = np.zeros(1 << SLOT_BITS, np.int32)
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
         return [
@@ -90,68 +91,45 @@ class TextEncoder:
             for x in self._tokenizer.encode_batch_fast(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False)
         ]
 
-    def _words(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of many parts that begin with one space and end with none, and the number of each part's.
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, together: int) -> None:
+        """Encode parts of ``data``, of which the first ``together`` begin with white space and don't end with it.
 
-        Such parts can be encoded as one text, which takes less time. The
-        ids' lengths in bytes tell where each part ends.
+        Those can be encoded as one text, which takes less time. The ids'
+        lengths in bytes tell where each part ends.
         """
-        ids = np.concatenate(self._plain(["".join(parts[i : i + WORDS_PER_TEXT]) for i in range(0, len(parts), WORDS_PER_TEXT)]))
-        before = np.concatenate(([0], np.cumsum(self._bytes[ids])))
-        ends = np.searchsorted(before, np.cumsum([len(p.encode()) for p in parts]))
-        return ids, np.diff(ends, prepend=0)
-
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        if len(self._hashes) + len(hashes) > REMEMBERED_WORDS:
-            raise OverflowError
-        plain = np.array([bool(WORD.fullmatch(p)) for p in parts], bool)
-        order, encoded, count = np.append(np.flatnonzero(plain), np.flatnonzero(~plain)), [], []
-        if plain.any():
-            ids, counts = self._words([parts[i] for i in np.flatnonzero(plain).tolist()])
-            encoded, count = [ids], [counts]
-        if not plain.all():
-            others = self._plain([parts[i] for i in np.flatnonzero(~plain).tolist()])
-            encoded, count = [*encoded, *others], [*count, [len(x) for x in others]]
-        count = np.concatenate([*count, np.zeros(0, np.int64)]).astype(np.int64)
-        begin = len(self._ids) + np.cumsum(count) - count
-        begin, count = (x[np.argsort(order)] for x in (begin, count))
-        at = np.searchsorted(self._hashes, hashes)  # both are sorted
-        self._hashes = np.insert(self._hashes, at, hashes)
-        self._from = np.insert(self._from, at, begin)
-        self._count = np.insert(self._count, at, count)
-        self._ids = np.concatenate((self._ids, *encoded))
-
-    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._hashes, hashes)
-        known = np.zeros(len(hashes), bool)
-        inside = at < len(self._hashes)
-        known[inside] = self._hashes[at[inside]] == hashes[inside]
-        return np.flatnonzero(~known)
+        ends = np.cumsum(lengths)
+        raw = data[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())].tobytes()
+        cuts = [0, *ends[[*range(WORDS_PER_TEXT - 1, together - 1, WORDS_PER_TEXT), *range(max(0, together - 1), len(ends))]].tolist()]
+        ids = np.concatenate(self._plain([raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]))
+        self._first = np.append(self._first, len(self._ids) + np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1)
+        self._hashes = np.append(self._hashes, hashes)
+        self._ids = np.append(self._ids, ids)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column of texts, and the number of ids before each text and before the end."""
         data, text_starts = text_bytes(column)
         if not len(data):
             return np.zeros(0, IDS), np.zeros(len(column) + 1, np.int64)
-        starts = part_starts(data, text_starts)
-        ends = np.append(starts[1:], len(data))
-        hashes, where, part = np.unique(run_hashes(data, starts), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        for _ in range(2):
-            new = self._unknown(hashes)
-            texts = [raw[a:b].decode() for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)]
-            try:
-                self._learn(hashes[new], texts)
-                break
-            except OverflowError:
-                self._forget()
-        else:  # more distinct words in this column than are ever kept
-            ids = self._plain([x or "" for x in column.to_pylist()])
-            return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
-        at = np.searchsorted(self._hashes, hashes)[part]
-        counts = self._count[at]
-        before = np.concatenate(([0], np.cumsum(counts)))
-        ids = self._ids[np.repeat(self._from[at] - before[:-1], counts) + np.arange(before[-1])]
+        if len(self._hashes) > REMEMBERED_WORDS:
+            self._forget()
+        starts, white = part_starts(data, text_starts)
+        lengths = np.diff(starts, append=len(data))
+        hashes = run_hashes(data, starts)
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        at = self._slots[slots].astype(np.int64)
+        new = np.flatnonzero(self._hashes[at] != hashes)
+        if len(new):
+            _, where, word = np.unique(hashes[new], return_index=True, return_inverse=True)
+            where = new[where]
+            together = white[starts[where]] & ~white[starts[where] + lengths[where] - 1]
+            order = np.argsort(~together, kind="stable")
+            at[new] = len(self._hashes) + np.argsort(order)[word]
+            self._slots[slots[new]] = at[new]
+            where = where[order]
+            self._learn(hashes[where], data, starts[where], lengths[where], int(together.sum()))
+        begin = self._first[at]
+        before = np.concatenate(([0], np.cumsum(self._first[at + 1] - begin)))
+        ids = self._ids[np.repeat(begin - before[:-1], np.diff(before)) + np.arange(before[-1])]
         return ids, before[np.searchsorted(starts, text_starts)]
 
 
