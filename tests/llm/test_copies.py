@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tidyflow.llm import naming, passages, similar, substrings
+from tidyflow.sources.workspace import shared_root
 
 from corpus_rows import SCHEMA, rows
 
@@ -58,6 +61,14 @@ def test_similar_documents_reach_the_smallest_id(docs, size, percent):
     assert got == {i: (len(sets[i]), reach[i]) for i in sets}
 
 
+def test_similar_documents_store_their_prefixes_once(spark, docs):
+    root = Path(urlparse(shared_root(spark)).path)
+    before = set(root.iterdir())
+    similar.link_similar(docs).collect()
+    stored = [p.name for p in set(root.iterdir()) - before if "shingles" in spark.read.parquet(str(p)).columns]
+    assert len(stored) == 1
+
+
 def test_passages_go_from_later_documents(docs):
     words = {i: WORD.findall(t or "") for i, t, *_ in rows()}
     first: dict[tuple, int] = {}

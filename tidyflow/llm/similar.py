@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidyflow.llm.components import connected_components
 from tidyflow.llm.hashing import Words, mixed, owners, steps, window_hashes
-from tidyflow.llm.tables import documents, narrow_lookup, save, save_alone
+from tidyflow.llm.tables import documents, narrow_lookup, save, save_alone, save_each_alone
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -191,25 +191,32 @@ def link_similar(
     """
     texts = documents(df, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
     counts = count_shingles(texts, shingle_words)
-    rows = save(_set_rows(texts, shingle_words, percent, counts), "shingle-prefixes")
     key = ["n", "h1", "h2"]
-    classes = save(
-        rows.where("n > 0 and doc_id is not null")
-        .groupBy(*key, "odd1", "odd2", "shingles")
-        .agg(F.min("doc_id").alias("first"))
-        .withColumn("class", F.monotonically_increasing_id()),
-        "shingle-classes",
-    )
-    # the parities tell more than the prefix; a group has those of all its classes only if it has one
-    alone = F.count(F.lit(1)) == 1
-    groups = save(
-        classes.groupBy("n", "shingles").agg(
+
+    def grouped() -> dict[str, DataFrame]:
+        """The keys of all documents, the classes and the groups; of these, only groups keep the prefixes."""
+        rows = save(_set_rows(texts, shingle_words, percent, counts), "shingle-prefixes")
+        classes = save(
+            rows.where("n > 0 and doc_id is not null")
+            .groupBy(*key, "odd1", "odd2", "shingles")
+            .agg(F.min("doc_id").alias("first"))
+            .withColumn("class", F.monotonically_increasing_id()),
+            "class-prefixes",
+        )
+        # the parities tell more than the prefix; a group has those of all its classes only if it has one
+        alone = F.count(F.lit(1)) == 1
+        groups = classes.groupBy("n", "shingles").agg(
             F.min("class").alias("group"),
             F.collect_list("class").alias("classes"),
             *(F.when(alone, F.max(c)).alias(c) for c in ("odd1", "odd2")),
-        ),
-        "prefix-groups",
-    )
+        )
+        return {
+            "shingle-keys": rows.select("doc_id", *key),
+            "shingle-classes": classes.select("class", "first", *key),
+            "prefix-groups": groups,
+        }
+
+    rows, classes, groups = save_each_alone(grouped)
     entries = groups.select("group", "n", "odd1", "odd2", F.posexplode("shingles").alias("pos", "shingle"))
     meeting = (
         groups.select("group", F.explode("shingles").alias("shingle"))

@@ -30,10 +30,15 @@ def save(df: DataFrame, label: str) -> DataFrame:
 
 
 def save_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Save the table that ``make`` returns, then remove the tables that ``make`` saved on the way.
+    """Save the table that ``make`` returns, then remove the tables that ``make`` saved on the way."""
+    return save_each_alone(lambda: {label: make()})[0]
+
+
+def save_each_alone(make: Callable[[], dict[str, DataFrame]]) -> list[DataFrame]:
+    """Save the tables that ``make`` returns by label, then remove the tables that ``make`` saved on the way.
 
     Long jobs would otherwise fill the shared folder with tables that nothing
-    reads again. Only the returned table may be used after that. If a step
+    reads again. Only the returned tables may be used after that. If a step
     fails, its tables stay.
     """
     steps: list[str] = []
@@ -42,8 +47,8 @@ def save_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
         made = make()
     finally:
         _steps.reset(outer)
-    saved = save(made, label)
-    context = saved.sparkSession.sparkContext
+    saved = [save(df, label) for label, df in made.items()]
+    context = saved[0].sparkSession.sparkContext
     for path in steps:
         folder = context._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
