@@ -84,6 +84,17 @@ def test_packing_places_every_token_once_without_padding(docs, plain_ids):
         assert total <= 256 and total.bit_count() == 1
 
 
+@pytest.mark.parametrize(("end_id", "width"), [(1, 2), (70_000, 4)])
+def test_packing_holds_ids_in_as_few_bytes_as_they_need(docs, plain_ids, monkeypatch, end_id, width):
+    saved, save = [], packing.save
+    monkeypatch.setattr(packing, "save", lambda df, label: saved.append(save(df, label)) or saved[-1])
+    found: dict[int, list] = {}
+    for p in packing.pack_documents(docs, tokenizer_path(), end_id=end_id, size=256).collect():
+        found.setdefault(p.doc_id, []).append((p.start, np.frombuffer(p.ids, IDS).tolist()))
+    assert {i: sum((ids for _, ids in sorted(x)), []) for i, x in found.items()} == {i: [*ids, end_id] for i, ids in plain_ids.items()}
+    assert saved[0].where(f"octet_length(ids) != {width} * length").isEmpty()
+
+
 def test_packing_puts_related_documents_together():
     topics = [np.arange(t, t + 40) for t in (0, 1000)]
     ids = [topics[i % 2] for i in range(8)]

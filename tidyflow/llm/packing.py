@@ -31,10 +31,14 @@ from tidyflow.llm.hashing import owners, steps
 from tidyflow.llm.tables import documents, save
 from tidyflow.llm.tokens import IDS, encoder
 
+#: How ids are held between steps if they all fit.
+NARROW_IDS = np.dtype("<u2")
 SEQUENCE_TOKENS = 2048
 SHARD_TOKENS = 1 << 22
 #: Bytes of text that are encoded at a time.
 TEXT_BYTES = 1 << 20
+#: Bytes, about, that a step returns to Spark at a time; the executor holds them outside its heap.
+RETURNED_BYTES = 1 << 20
 K1, B = 1.2, 0.75
 #: A token is common if at least one document in so many holds it.
 COMMON = 16
@@ -69,13 +73,14 @@ class Corpus:
         """The counts of a saved table with ``length`` and ``ids``."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder.cache_clear()  # its words are of no more use, and what follows needs the memory
             for batch in batches:
                 held_by = cls.of(_ids(batch)).held_by
                 used = np.flatnonzero(held_by)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held_by[used])], names=["token", "held_by"])
 
         sizes = tokens.agg(F.count("length"), F.coalesce(F.sum("length"), F.lit(0))).first()
-        found = tokens.select("ids").mapInArrow(count, "token long, held_by long").groupBy("token").agg(F.sum("held_by").alias("held_by"))
+        found = tokens.select("length", "ids").mapInArrow(count, "token long, held_by long").groupBy("token").agg(F.sum("held_by").alias("held_by"))
         rows = found.collect()
         held_by = np.zeros(1 + max((r["token"] for r in rows), default=0), np.int64)
         for r in rows:
@@ -121,14 +126,33 @@ class Cut:
         return out
 
 
+def _narrow(ids: np.ndarray) -> np.ndarray:
+    """The ids in two bytes each if they all fit, which halves what is held in memory."""
+    return ids.astype(NARROW_IDS) if ids.max(initial=0) <= np.iinfo(NARROW_IDS).max else ids
+
+
 def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), IDS) for x in batch.column("ids")]
+    """The ids of each document; their number tells how many bytes each takes."""
+    raw = (x.as_buffer() for x in batch.column("ids"))
+    lengths = batch.column("length").to_pylist()
+    return [np.frombuffer(x, NARROW_IDS if x.size == NARROW_IDS.itemsize * n else IDS) for x, n in zip(raw, lengths, strict=True)]
+
+
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``RETURNED_BYTES``."""
+    rows = max(1, len(batch) * RETURNED_BYTES // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Which entries differ from the one before; the first does."""
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
 
 
 def _distinct(ids: np.ndarray) -> np.ndarray:
     """The distinct ids of a document in order; for a few thousand, this takes a fraction of the time of ``np.unique``."""
     ids = np.sort(ids)
-    return ids[np.append(True, ids[1:] != ids[:-1])[: len(ids)]]
+    return ids[_changes(ids)]
 
 
 @lru_cache(maxsize=1)
@@ -172,7 +196,7 @@ def deal_to_shards(tokens: DataFrame, corpus: Corpus, shard_tokens: int) -> Data
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, points in _points(batches, idf):
-            yield batch.append_column("shard", pa.array(cut.deal(points), pa.int64()))
+            yield from _in_parts(batch.append_column("shard", pa.array(cut.deal(points), pa.int64())))
 
     dealt = tokens.mapInArrow(deal, "doc_id long, length long, ids binary, chance double, shard long") if cut else tokens.withColumn("shard", F.lit(0).cast("long"))
     # more partitions than shards, so that few share one
@@ -185,9 +209,15 @@ class Index:
     def __init__(self, ids: np.ndarray, first: np.ndarray, corpus: Corpus):
         n = len(first) - 1
         lengths = np.diff(first)
-        pairs, counts = np.unique(ids.astype(np.int64) * n + owners(first), return_counts=True)
+        pairs = ids.astype(np.int64)  # changed in place, since a shard has millions
+        pairs *= n
+        pairs += owners(first)
+        pairs.sort()
+        begins = np.flatnonzero(_changes(pairs))
+        counts, pairs = np.diff(begins, append=len(pairs)), pairs[begins]
         token, doc = pairs // n, pairs % n
-        heads = np.flatnonzero(np.diff(token, prepend=-1))
+        del begins, pairs
+        heads = np.flatnonzero(_changes(token))
         held_by = np.diff(np.append(heads, len(token)))
         norm = K1 * (1 - B + B * lengths * corpus.documents / corpus.tokens)
         weight = corpus.idf[token] * counts * (K1 + 1) / (counts + norm[doc])
@@ -303,15 +333,15 @@ def pack_documents(
         for batch in batches:
             for step in steps(batch, most=TEXT_BYTES):
                 found, first = encoder(tokenizer_path).encode(step.column("text"))
-                ids = np.insert(found, first[1:], IDS.type(end_id))
+                ids = _narrow(np.insert(found, first[1:], IDS.type(end_id)))
                 ends = first + np.arange(len(first))
-                raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(step), [None, pa.py_buffer(ends * IDS.itemsize), pa.py_buffer(ids)])
+                raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(step), [None, pa.py_buffer(ends * ids.itemsize), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [step.column("doc_id"), pa.array(np.diff(ends)), raw.cast(pa.binary())], names=["doc_id", "length", "ids"]
                 )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # its words are of no more use, and a shard's index needs the memory
+        encoder.cache_clear()
         next_sequence = TaskContext.get().partitionId() << 36
 
         def packed(docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -320,7 +350,7 @@ def pack_documents(
             joined = np.concatenate(ids)
             doc, start, length, sequence, offset = pack_shard(joined, first, size, corpus).T
             begin = first[doc] + start
-            moved = joined[np.repeat(begin - np.cumsum(length) + length, length) + np.arange(len(joined))]
+            moved = np.concatenate([joined[at : at + n] for at, n in zip(begin.tolist(), length.tolist(), strict=True)]).astype(IDS, copy=False)
             places = np.append(0, np.cumsum(length) * IDS.itemsize)
             raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(places), pa.py_buffer(moved)])
             columns = [
@@ -337,16 +367,16 @@ def pack_documents(
         for batch in batches:
             for doc, shard, own in zip(batch.column("doc_id").to_pylist(), batch.column("shard").to_pylist(), _ids(batch), strict=True):
                 if docs and (shard != last or held >= shard_tokens):
-                    yield packed(docs, ids)
+                    yield from _in_parts(packed(docs, ids))
                     held, docs, ids = 0, [], []
                 docs.append(doc)
                 ids.append(own)
                 held, last = held + len(own), shard
         if docs:
-            yield packed(docs, ids)
+            yield from _in_parts(packed(docs, ids))
 
     texts = documents(df, id_col, text_col)
     encoded = texts.withColumn("doc_id", texts["doc_id"].cast("long")).mapInArrow(encode, "doc_id long, length long, ids binary")
     tokens = save(encoded.withColumn("chance", F.rand(1)), "document-tokens")
     corpus = Corpus.count(tokens)
-    return deal_to_shards(tokens, corpus, shard_tokens).select("doc_id", "ids", "shard").mapInArrow(pack, PIECES)
+    return deal_to_shards(tokens, corpus, shard_tokens).select("doc_id", "length", "ids", "shard").mapInArrow(pack, PIECES)
